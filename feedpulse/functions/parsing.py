@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space that may surround a field: ASCII and Unicode spaces, line breaks and the
-# information separators, as Python's str.strip() removes them.
-SPACE = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+# White space: the Unicode White_Space characters plus the ASCII information separators
+# (U+001C to U+001F), the same set Python's str.split() and str.strip() use.
+SPACE_CHARS = r"\p{IsWhite_Space}\x{1c}-\x{1f}"
+SPACE = f"[{SPACE_CHARS}]"
+NON_SPACE = f"[^{SPACE_CHARS}]"
 
 INTEGER_PATTERN = rf"^{SPACE}*([+-]?[0-9]+){SPACE}*$"
 NUMBER_PATTERN = rf"^{SPACE}*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?){SPACE}*$"

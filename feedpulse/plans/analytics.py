@@ -11,6 +11,7 @@ from feedpulse.operators.decode import TWEET_COLUMNS, doc_path
 from feedpulse.operators.rules import keyword_columns
 from feedpulse.operators.score_lines import SENTIMENT_COLUMNS
 from feedpulse.plans.loads import COUNT_COLUMNS, sentiment_frame, team_rules, tweets_frame
+from feedpulse.session import spread
 from feedpulse.sources import read_feed
 
 # Order that decides which delivery of a post is the newest (or the first).
@@ -145,7 +146,7 @@ def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offsets, times and rejects per topic partition, for restarts and audits."""
-    return analytics.partition_progress(read_feed(spark, data_dir))
+    return analytics.partition_progress(spread(read_feed(spark, data_dir)))
 
 
 def score_coverage_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from feedpulse import presets
 from feedpulse.operators import decode, score_lines
 from feedpulse.operators.rules import Rule, load_rules
+from feedpulse.session import spread
 from feedpulse.sources import read_feed, read_score_lines, read_tag_rules
 
 # Columns the counting reports read from tweets rows; nothing else reaches their shuffles.
@@ -38,14 +39,14 @@ def tweets_frame(
     """
     rules = team_rules(spark, data_dir, rule_set)
     tweets = decode.tweets_with_record_key(
-        read_feed(spark, data_dir), rules, match, extra, distinct, columns
+        spread(read_feed(spark, data_dir)), rules, match, extra, distinct, columns
     )
     return tweets if with_record_key else tweets.drop(*decode.RECORD_KEY)
 
 
 def sentiment_frame(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """The tweet_sentiment rows (see ``load_tweet_sentiment``); ``keep`` carries input columns."""
-    return score_lines.load_tweet_sentiment(read_score_lines(spark, data_dir), keep)
+    return score_lines.load_tweet_sentiment(spread(read_score_lines(spark, data_dir)), keep)
 
 
 def load_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def load_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the tweets load: each invalid record once, with its first failed check."""
-    return decode.rejected_records(read_feed(spark, data_dir))
+    return decode.rejected_records(spread(read_feed(spark, data_dir)))
 
 
 def load_tweet_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +71,4 @@ def load_tweet_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the sentiment load: each malformed line once, with its reason."""
-    return score_lines.rejected_score_lines(read_score_lines(spark, data_dir))
+    return score_lines.rejected_score_lines(spread(read_score_lines(spark, data_dir)))

@@ -18,7 +18,8 @@ POSITIVE_AT = 0.05
 NEGATIVE_AT = -0.05
 
 
-def _table(spark: SparkSession, data_dir: str) -> DataFrame:
+def lexicon_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring table built from the ``sentiment_lexicon`` and ``modifier_words`` tables."""
     return sentiment.scoring_table(read_lexicon(spark, data_dir), read_modifiers(spark, data_dir))
 
 
@@ -34,13 +35,13 @@ def score_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = tweets_frame(spark, data_dir, columns=["id", "text"], with_record_key=True)
     records = records.filter(F.col("text").isNotNull())
-    return sentiment.score_texts(records, ["topic", "partition", "offset", "id"], "text", _table(spark, data_dir))
+    return sentiment.score_texts(records, ["topic", "partition", "offset", "id"], "text", lexicon_table(spark, data_dir))
 
 
 def document_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for long multi-line documents, one score set per document."""
     docs = spread(read_documents(spark, data_dir).select("doc_id", "text"))
-    return sentiment.score_texts(docs, ["doc_id"], "text", _table(spark, data_dir))
+    return sentiment.score_texts(docs, ["doc_id"], "text", lexicon_table(spark, data_dir))
 
 
 def label_of(compound: str, positive_at: float = POSITIVE_AT, negative_at: float = NEGATIVE_AT):
@@ -54,7 +55,7 @@ def compare_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     records = tweets_frame(spark, data_dir, columns=["id", "text", "timestamp"], with_record_key=True, distinct=False)
     newest = latest.pick_per_key(records, "id", DELIVERY_ORDER, columns=["id", "text", "partition", "offset"])
     ours = sentiment.score_texts(
-        newest.filter(F.col("text").isNotNull()), ["id"], "text", _table(spark, data_dir)
+        newest.filter(F.col("text").isNotNull()), ["id"], "text", lexicon_table(spark, data_dir)
     ).select("id", F.col("compound").alias("our_compound"))
     theirs = latest_scores(spark, data_dir).select("id", F.col("compound").alias("scorer_compound"))
     both = ours.join(theirs, "id")

@@ -62,3 +62,15 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used before iterative work (model training) so that each pass reads stored rows instead of
+    recomputing the whole plan, and so that a lost executor costs a re-read, not a recompute.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint(eager=True)

@@ -11,7 +11,8 @@ from feedpulse.operators.score_lines import LINE_KEY
 from feedpulse.plans.analytics import DELIVERY_ORDER, latest_scores
 from feedpulse.plans.loads import sentiment_frame, tweets_frame
 from feedpulse.session import new_run_dir, spread
-from feedpulse.sources import read_documents, read_lexicon, read_modifiers
+from feedpulse.operators.transform import PYTHON_DECODE_SCHEMA, apply_transform, decode_in_python
+from feedpulse.sources import read_documents, read_feed, read_lexicon, read_modifiers
 
 # Compound thresholds that turn a score into a positive, neutral or negative label.
 POSITIVE_AT = 0.05
@@ -90,3 +91,16 @@ def export_tweet_sentiment(spark: SparkSession, data_dir: str, out_dir: str | No
     target = out_dir or f"{new_run_dir(spark, 'export_tweet_sentiment')}/lines"
     lines.sortWithinPartitions(*LINE_KEY).select("line").write.mode("overwrite").text(target)
     return lines
+
+
+def custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records through user-supplied Python code, then into score rows.
+
+    The user code (``decode_in_python``) runs on Arrow batches inside the executors and turns
+    each topic record into an id and a text; the lexicon job then scores the texts. The same
+    two steps apply unchanged to a stream of records.
+    """
+    records = spread(read_feed(spark, data_dir)).select("value", "partition", "offset")
+    decoded = apply_transform(records, decode_in_python, PYTHON_DECODE_SCHEMA)
+    texts = decoded.filter(F.col("reason").isNull() & F.col("text").isNotNull())
+    return sentiment.score_texts(texts, ["partition", "offset", "id"], "text", lexicon_table(spark, data_dir))

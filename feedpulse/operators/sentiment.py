@@ -28,8 +28,11 @@ Rules, per text:
 Plan. Tokenising and the per-text flags (capital difference, position of "but", emphasis)
 are array expressions on the text's own row. Each token is then emitted together with the
 three tokens before it, so that every token row carries its whole context; lexicon lookups
-are broadcast hash joins against a size-checked table; and the final valence of each token is
-computed independently. The per-text sums are plain partial aggregates: every map task
+are hash joins against the lexicon; and the final valence of each token is
+computed independently. The lexicon joins are left to the optimizer: Catalyst broadcasts the
+lexicon when its estimated size is under the broadcast threshold, and adaptive execution
+checks the measured size again at run time, so a lexicon too large to broadcast falls back to
+a shuffle join instead of failing. The per-text sums are plain partial aggregates: every map task
 reduces its texts to one row each before the only shuffle, however long a text is.
 Valences are summed as decimals, so the sign tests in steps 8 and 9 never depend on the
 order in which a cluster adds them up.
@@ -57,9 +60,6 @@ NORMALISATION_ALPHA = 15.0
 
 SCORE_COLUMNS = ["compound", "positive", "negative", "neutral"]
 
-# A lexicon is broadcast to every task; beyond this many entries it is joined by shuffle.
-MAX_BROADCAST_LEXICON = 2_000_000
-
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
@@ -246,10 +246,9 @@ def score_texts(docs: DataFrame, keys: list[str], text_col: str, table: DataFram
     ``keys`` must identify a row of ``docs``; ``table`` is a ``scoring_table``. An empty or
     NULL text keeps its row and scores four zeros.
     """
-    lookup = bounded_broadcast(table, MAX_BROADCAST_LEXICON)
-    rows = _base_valence(_lookup(_token_rows(docs, keys, text_col), lookup, 0))
+    rows = _base_valence(_lookup(_token_rows(docs, keys, text_col), table, 0))
     for d in (1, 2, 3):
-        rows = _lookup(rows, lookup, d, only_if=F.col("_nz"))
+        rows = _lookup(rows, table, d, only_if=F.col("_nz"))
     rows = _with_token_valence(rows)
     per_token = rows.select(*keys, "_e", "_pos", F.col("_v").cast("decimal(24,12)").alias("_vd"))
     vcol = F.col("_vd")

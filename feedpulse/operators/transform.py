@@ -11,9 +11,11 @@ Arrow batches and gathers what it yields; nothing passes through the driver.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -29,9 +31,18 @@ def apply_transform(
     over Arrow batches whose output has ``schema``."""
     if schema is None:
         return records.transform(fn)
+    ship_by_value(fn)
     return records.mapInArrow(fn, schema)
 
 
+def ship_by_value(fn: Callable) -> None:
+    """Send ``fn`` to the Python workers as code rather than as an import of its module, so it
+    runs on executors where the module that defines it is not installed."""
+    module = sys.modules.get(getattr(fn, "__module__", ""), None)
+    if module is not None and module.__name__ != "__main__":
+        cloudpickle.register_pickle_by_value(module)
+
+
 # Output of ``decode_in_python``: one row per record, the parsed id and text or a reason.
 PYTHON_DECODE_SCHEMA = "partition int, offset bigint, id bigint, text string, reason string"
 

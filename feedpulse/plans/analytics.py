@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.parsing import json_string
 from feedpulse.operators import analytics, latest, reports
 from feedpulse.operators.decode import TWEET_COLUMNS, doc_path
-from feedpulse.operators.rules import keyword_columns
+from feedpulse.operators.rules import Rule, keyword_columns
 from feedpulse.operators.score_lines import SENTIMENT_COLUMNS
 from feedpulse.plans.loads import COUNT_COLUMNS, sentiment_frame, team_rules, tweets_frame
 from feedpulse.session import spread
@@ -20,7 +20,9 @@ DELIVERY_ORDER = ["timestamp", "partition", "offset"]
 SCORE_ORDER = ["loaded_at", "batch_id", "line_no"]
 
 
-def latest_tweets(spark: SparkSession, data_dir: str, columns: list[str] = TWEET_COLUMNS) -> DataFrame:
+def latest_tweets(
+    spark: SparkSession, data_dir: str, columns: list[str] = TWEET_COLUMNS, rules: list[Rule] | None = None
+) -> DataFrame:
     """One tweets row per post id: the newest delivery (record timestamp, then partition, offset).
 
     Copies of a record are identical, so the per-id pick also removes them; no separate
@@ -32,6 +34,7 @@ def latest_tweets(spark: SparkSession, data_dir: str, columns: list[str] = TWEET
         columns=[*columns, "timestamp"],
         with_record_key=True,
         distinct=False,
+        rules=rules,
     )
     return latest.pick_per_key(tweets, "id", DELIVERY_ORDER, newest=True, columns=columns)
 
@@ -61,9 +64,9 @@ def tweets_per_team_deduplicated(spark: SparkSession, data_dir: str) -> DataFram
 
 def sentiment_histogram_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment histogram over one row per post id on both sides."""
-    columns = keyword_columns(team_rules(spark, data_dir))
-    posts = latest_tweets(spark, data_dir, ["id", "ts", "team"])
-    return reports.sentiment_histogram(posts, latest_scores(spark, data_dir), columns)
+    rules = team_rules(spark, data_dir)
+    posts = latest_tweets(spark, data_dir, ["id", "ts", "team"], rules=rules)
+    return reports.sentiment_histogram(posts, latest_scores(spark, data_dir), keyword_columns(rules))
 
 
 def tweets_per_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,3 +153,27 @@ def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+TWEETS_DDL = (
+    "id BIGINT, ts TIMESTAMP, tweet STRING, text STRING, retweet_count INT, "
+    "team_location STRING, team STRING, created TIMESTAMP_NTZ"
+)
+TWEET_SENTIMENT_DDL = (
+    "batch_id BIGINT, line_no INT, id BIGINT, compound DOUBLE, positive DOUBLE, negative DOUBLE, neutral DOUBLE"
+)
+
+
+def create_namespace(spark: SparkSession, database: str, location: str, reset: bool = False) -> list[str]:
+    """Create ``database`` with empty typed ``tweets`` and ``tweet_sentiment`` tables stored as
+    Parquet below ``location``.
+
+    ``reset=True`` first drops the database with everything in it; it is off by default because
+    it deletes the tables' data. Returns the qualified table names.
+    """
+    if reset:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.tweets ({TWEETS_DDL}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.tweet_sentiment ({TWEET_SENTIMENT_DDL}) USING parquet")
+    return [f"{database}.tweets", f"{database}.tweet_sentiment"]

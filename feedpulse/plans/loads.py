@@ -28,6 +28,7 @@ def tweets_frame(
     columns: list[str] | None = None,
     with_record_key: bool = False,
     distinct: bool = True,
+    rules: list[Rule] | None = None,
 ) -> DataFrame:
     """The tweets rows, typed and tagged with ``rule_set`` (see ``load_tweets``).
 
@@ -35,9 +36,10 @@ def tweets_frame(
     unused columns such as the JSON payload out of every shuffle. ``extra`` adds columns
     computed from the parsed payload ``doc``. ``with_record_key`` keeps ``topic``,
     ``partition`` and ``offset``; ``distinct=False`` leaves copies of a record in place for
-    callers that remove them another way.
+    callers that remove them another way. ``rules`` skips reading the rule table again when
+    the caller already has the rules of ``rule_set``.
     """
-    rules = team_rules(spark, data_dir, rule_set)
+    rules = rules or team_rules(spark, data_dir, rule_set)
     tweets = decode.tweets_with_record_key(
         spread(read_feed(spark, data_dir)), rules, match, extra, distinct, columns
     )

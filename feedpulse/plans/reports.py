@@ -28,35 +28,32 @@ def tweets_per_sentiment_per_team_timeseries(spark: SparkSession, data_dir: str)
 
 def sentiment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment bucket by team cross-tab, one ``<keyword>_tweets`` column per team rule."""
-    columns = keyword_columns(team_rules(spark, data_dir))
-    return reports.sentiment_histogram(
-        tweets_frame(spark, data_dir, columns=COUNT_COLUMNS), sentiment_frame(spark, data_dir), columns
-    )
+    rules = team_rules(spark, data_dir)
+    tweets = tweets_frame(spark, data_dir, columns=COUNT_COLUMNS, rules=rules)
+    return reports.sentiment_histogram(tweets, sentiment_frame(spark, data_dir), keyword_columns(rules))
 
 
 def sentiment_histogram_legacy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment histogram as an engine that sums formatted counts would report it."""
-    columns = keyword_columns(team_rules(spark, data_dir))
-    return reports.sentiment_histogram_legacy_counts(
-        tweets_frame(spark, data_dir, columns=COUNT_COLUMNS), sentiment_frame(spark, data_dir), columns
-    )
+    rules = team_rules(spark, data_dir)
+    tweets = tweets_frame(spark, data_dir, columns=COUNT_COLUMNS, rules=rules)
+    return reports.sentiment_histogram_legacy_counts(tweets, sentiment_frame(spark, data_dir), keyword_columns(rules))
 
 
 def timeseries_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival minute by team cross-tab of joined rows."""
-    columns = keyword_columns(team_rules(spark, data_dir))
-    return reports.timeseries_histogram(
-        tweets_frame(spark, data_dir, columns=COUNT_COLUMNS), sentiment_frame(spark, data_dir), columns
-    )
+    rules = team_rules(spark, data_dir)
+    tweets = tweets_frame(spark, data_dir, columns=COUNT_COLUMNS, rules=rules)
+    return reports.timeseries_histogram(tweets, sentiment_frame(spark, data_dir), keyword_columns(rules))
 
 
 def timeseries_histogram_by_created(spark: SparkSession, data_dir: str) -> DataFrame:
     """Creation minute by team cross-tab, so replays and late posts land in their own minute."""
-    columns = keyword_columns(team_rules(spark, data_dir))
+    rules = team_rules(spark, data_dir)
     return reports.timeseries_histogram(
-        tweets_frame(spark, data_dir, columns=["id", "created", "team"]),
+        tweets_frame(spark, data_dir, columns=["id", "created", "team"], rules=rules),
         sentiment_frame(spark, data_dir),
-        columns,
+        keyword_columns(rules),
         time_col="created",
         bucket_name="created_bucket",
     )

@@ -10,6 +10,7 @@ from feedpulse.sources.tables import (
     read_documents,
     read_feed,
     read_lexicon,
+    read_lexicon_file,
     read_modifiers,
     read_post_labels,
     read_score_lines,
@@ -29,6 +30,7 @@ __all__ = [
     "read_documents",
     "read_feed",
     "read_lexicon",
+    "read_lexicon_file",
     "read_modifiers",
     "read_post_labels",
     "read_score_lines",

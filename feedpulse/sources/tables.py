@@ -8,6 +8,7 @@ filter pushdown apply from the first operator.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.session import table_path
@@ -117,3 +118,34 @@ def read_tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long free-text documents (``documents``)."""
     return _read(spark, data_dir, "documents", DOCUMENT_SCHEMA)
+
+
+# Layout of a tab-separated lexicon file: token, mean valence, standard deviation and the raw
+# ratings as a bracketed list, one entry per line, no header and no quoting.
+LEXICON_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("token", T.StringType()),
+        T.StructField("valence", T.DoubleType()),
+        T.StructField("sd", T.DoubleType()),
+        T.StructField("raw_ratings", T.StringType()),
+    ]
+)
+
+
+def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
+    """A lexicon stored as a tab-separated text file, in the columns of ``sentiment_lexicon``.
+
+    Quoting is off, so tokens such as ``:"(`` or ``'s`` are read as written; lines whose
+    valence is not a number are dropped.
+    """
+    raw = (
+        spark.read.schema(LEXICON_FILE_SCHEMA)
+        .option("sep", "\t")
+        .option("quote", "")
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )
+    ratings = F.from_json(F.col("raw_ratings"), "array<int>")
+    return raw.filter(F.col("token").isNotNull() & F.col("valence").isNotNull()).select(
+        "token", "valence", F.coalesce(F.col("sd"), F.lit(0.0)).alias("sd"), ratings.alias("ratings")
+    )

@@ -149,3 +149,17 @@ def test_consensus_and_calibration(spark):
     best = labels.calibrate_thresholds(pairs).first()
     assert best["agreement"] == 1.0
     assert best["lo"] < 0.0 and 0.05 < best["hi"] <= 0.12
+
+
+def test_lexicon_file_and_namespace(spark, tmp_path):
+    from feedpulse.plans.layout import create_namespace
+    from feedpulse.sources import read_lexicon_file
+
+    # A lexicon file made up for the test, in the tab-separated layout.
+    path = tmp_path / "lexicon.txt"
+    path.write_text('good\t1.9\t0.9\t[2, 2, 1, 3, 2, 2, 1, 2, 3, 1]\n:"(\t-1.5\t0.5\t[-1, -2]\nbroken line\n')
+    rows = {r["token"]: r for r in read_lexicon_file(spark, str(path)).collect()}
+    assert set(rows) == {"good", ':"('} and rows["good"]["ratings"][:3] == [2, 2, 1]
+    names = create_namespace(spark, "feedpulse_case_ns", str(tmp_path / "db"), reset=True)
+    assert [spark.table(n).count() for n in names] == [0, 0]
+    assert spark.table(names[0]).columns[-1] == "created"

@@ -10,7 +10,7 @@ from feedpulse.operators import analytics, latest, reports
 from feedpulse.operators.decode import TWEET_COLUMNS, doc_path
 from feedpulse.operators.rules import Rule, keyword_columns
 from feedpulse.operators.score_lines import SENTIMENT_COLUMNS
-from feedpulse.plans.loads import COUNT_COLUMNS, sentiment_frame, team_rules, tweets_frame
+from feedpulse.plans.loads import COUNT_COLUMNS, SCORE_LINE_CHECKS_SQL, sentiment_frame, team_rules, tweets_frame
 from feedpulse.session import spread
 from feedpulse.sources import read_feed
 
@@ -156,3 +156,11 @@ def score_coverage_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival minute, how many tweets already have a score."""
     tweets = tweets_frame(spark, data_dir, columns=["id", "ts"])
     return analytics.score_coverage_by_minute(tweets, sentiment_frame(spark, data_dir))
+
+
+# DuckDB statement of latest_score_per_id over a view ``score_lines``.
+LATEST_SCORE_PER_ID_SQL = f"""
+SELECT batch_id, line_no, id, compound, positive, negative, neutral
+FROM ({SCORE_LINE_CHECKS_SQL}) WHERE reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY loaded_at DESC, batch_id DESC, line_no DESC) = 1
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators import classifier, labels
 from feedpulse.plans.analytics import latest_tweets
-from feedpulse.plans.loads import sentiment_frame, tweets_frame
+from feedpulse.plans.loads import LOAD_TWEET_SENTIMENT_SQL, sentiment_frame, tweets_frame
 from feedpulse.plans.scoring import lexicon_table
 from feedpulse.session import materialize
 from feedpulse.sources import read_post_labels
@@ -54,3 +54,36 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["topic", "partition", "offset"]
     featured = classifier.with_lexicon_features(posts, keys, lexicon_table(spark, data_dir))
     return classifier.predict(model, featured).select("id", "ts", "predicted")
+
+
+# DuckDB statement of consensus_labels over a view ``post_labels``.
+CONSENSUS_LABELS_SQL = r"""
+WITH n AS (
+    SELECT post_id, annotator, label_id, labeled_at,
+           lower(regexp_replace(label, '^\s+|\s+$', '', 'g')) AS label
+    FROM post_labels WHERE label IS NOT NULL
+), l AS (
+    SELECT * FROM n
+    QUALIFY row_number() OVER (PARTITION BY post_id, annotator ORDER BY labeled_at DESC, label_id DESC) = 1
+), c AS (
+    SELECT post_id, label, count(*) AS k FROM l GROUP BY post_id, label
+), r AS (
+    SELECT post_id, sum(k) AS votes, max(k) AS top FROM c GROUP BY post_id
+)
+SELECT r.post_id, CAST(r.votes AS BIGINT) AS votes,
+       CASE WHEN count(*) > 1 THEN 'tie' ELSE min(c.label) END AS label
+FROM r JOIN c ON c.post_id = r.post_id AND c.k = r.top
+GROUP BY r.post_id, r.votes
+"""
+
+# DuckDB statement of label_agreement over views ``post_labels`` and ``score_lines``.
+LABEL_AGREEMENT_SQL = f"""
+WITH consensus AS ({CONSENSUS_LABELS_SQL}),
+scores AS ({LOAD_TWEET_SENTIMENT_SQL})
+SELECT c.label,
+       CASE WHEN s.compound >= 0.05 THEN 'positive' WHEN s.compound <= -0.05 THEN 'negative' ELSE 'neutral' END AS predicted,
+       CAST(count(*) AS BIGINT) AS pairs
+FROM consensus c JOIN scores s ON s.id = c.post_id
+WHERE c.label <> 'tie'
+GROUP BY 1, 2
+"""

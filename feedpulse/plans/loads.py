@@ -74,3 +74,45 @@ def load_tweet_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the sentiment load: each malformed line once, with its reason."""
     return score_lines.rejected_score_lines(spread(read_score_lines(spark, data_dir)))
+
+
+# DuckDB statement of the score-line parsing rules, over a view ``score_lines``: one row per
+# distinct (batch_id, line_no) with its fields and the first check it fails (NULL if valid).
+SCORE_LINE_CHECKS_SQL = r"""
+WITH d AS (
+    SELECT DISTINCT ON (batch_id, line_no) batch_id, line_no, line, loaded_at FROM score_lines
+), f AS (
+    SELECT batch_id, line_no, line, loaded_at, string_split(line, chr(9)) AS p FROM d
+), t AS (
+    SELECT batch_id, line_no, line, loaded_at, len(p) AS n,
+           [regexp_replace(x, '^\s+|\s+$', '', 'g') FOR x IN p] AS q
+    FROM f
+), v AS (
+    SELECT batch_id, line_no, line, loaded_at, n,
+           CASE WHEN n = 5 AND regexp_full_match(q[1], '[+-]?[0-9]+') THEN TRY_CAST(q[1] AS BIGINT) END AS id,
+           [CASE WHEN regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                 THEN TRY_CAST(x AS DOUBLE) END FOR x IN q[2:5]] AS s
+    FROM t
+)
+SELECT batch_id, line_no, line, loaded_at, id,
+       s[1] AS compound, s[2] AS positive, s[3] AS negative, s[4] AS neutral,
+       CASE WHEN n <> 5 THEN 'fields'
+            WHEN id IS NULL THEN 'id'
+            WHEN s[1] IS NULL OR s[2] IS NULL OR s[3] IS NULL OR s[4] IS NULL THEN 'number'
+            WHEN NOT (s[1] BETWEEN -1 AND 1 AND s[2] BETWEEN 0 AND 1 AND s[3] BETWEEN 0 AND 1
+                      AND s[4] BETWEEN 0 AND 1) THEN 'range'
+       END AS reason
+FROM v
+"""
+
+# DuckDB statement of load_tweet_sentiment over a view ``score_lines``.
+LOAD_TWEET_SENTIMENT_SQL = f"""
+SELECT batch_id, line_no, id, compound, positive, negative, neutral
+FROM ({SCORE_LINE_CHECKS_SQL}) WHERE reason IS NULL
+"""
+
+# DuckDB statement of rejected_score_lines over a view ``score_lines``.
+REJECTED_SCORE_LINES_SQL = f"""
+SELECT batch_id, line_no, reason, line
+FROM ({SCORE_LINE_CHECKS_SQL}) WHERE reason IS NOT NULL
+"""

@@ -1,4 +1,4 @@
-"""Brute-force reference implementations in plain Python, record by record.
+"""Brute-force implementations in plain Python, record by record.
 
 They restate what the Spark jobs compute in the most direct way possible (no Spark, no
 shortcuts), so the tests can compare whole outputs row for row on small tables.

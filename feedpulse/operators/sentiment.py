@@ -43,7 +43,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.parsing import NON_SPACE, SPACE, SPACE_CHARS, strip_space
+from feedpulse.functions.parsing import SPACE, strip_space
 
 # Rule constants of the scoring method (Hutto and Gilbert, 2014).
 BOOSTER_STEP = 0.293

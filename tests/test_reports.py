@@ -8,7 +8,7 @@ import math
 
 import pytest
 
-from feedpulse.plans import analytics, layout, loads, reports, tagging
+from feedpulse.plans import analytics, layout, reports, tagging
 
 import brute
 

@@ -40,3 +40,33 @@ def test_no_python_evaluation_in_the_jobs(spark, sf0001):
 def test_lexicon_is_broadcast(spark, sf0001):
     plan = executed_plan(scoring.score_tweets(spark, sf0001))
     assert plan.count("BroadcastHashJoin") >= 4
+
+
+def test_top_k_is_limited_per_task_before_the_shuffle(spark, sf0001):
+    from feedpulse.plans import analytics
+
+    plan = executed_plan(analytics.top_retweeted_per_team(spark, sf0001))
+    assert "WindowGroupLimit" in plan
+
+
+def test_a_hot_post_id_is_counted_without_building_its_pairs(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from feedpulse.operators import reports as ops
+
+    # Rows made up for the test: one post id delivered 2,000 times and scored 2,000 times.
+    k = 2000
+    tweets = spark.range(k).select(
+        F.lit(7).cast("bigint").alias("id"),
+        F.lit(dt.datetime(2026, 4, 18, 12, 0)).alias("ts"),
+        F.lit("Lakers").alias("team"),
+    ).union(spark.createDataFrame([(8, dt.datetime(2026, 4, 18, 12, 0), "Heat")], "id bigint, ts timestamp, team string"))
+    scores = spark.range(k).select(F.lit(7).cast("bigint").alias("id"), F.lit(0.5).alias("compound")).union(
+        spark.createDataFrame([(8, -0.2)], "id bigint, compound double")
+    )
+    got = {r["team"]: r["tweet_scores"] for r in ops.tweets_per_team(tweets, scores).collect()}
+    assert got == {"Lakers": "4,000,000", "Heat": "1"}
+    plan = executed_plan(ops.tweets_per_team(tweets, scores))
+    assert "HashAggregate" in plan

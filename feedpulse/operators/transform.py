@@ -44,7 +44,7 @@ def ship_by_value(fn: Callable) -> None:
 
 
 # Output of ``decode_in_python``: one row per record, the parsed id and text or a reason.
-PYTHON_DECODE_SCHEMA = "partition int, offset bigint, id bigint, text string, reason string"
+PYTHON_DECODE_SCHEMA = "topic string, partition int, offset bigint, id bigint, text string, reason string"
 
 
 def decode_in_python(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,8 +53,8 @@ def decode_in_python(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     instead of stopping the job."""
     for batch in batches:
         cols = batch.to_pydict()
-        out = {"partition": [], "offset": [], "id": [], "text": [], "reason": []}
-        for value, part, off in zip(cols["value"], cols["partition"], cols["offset"]):
+        out = {"topic": [], "partition": [], "offset": [], "id": [], "text": [], "reason": []}
+        for value, topic, part, off in zip(cols["value"], cols["topic"], cols["partition"], cols["offset"]):
             pid, text, reason = None, None, None
             try:
                 raw_id, payload = value.decode("utf-8").split("\t")
@@ -71,6 +71,7 @@ def decode_in_python(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 pid, reason = None, "id"
             if reason is not None:
                 text = None
+            out["topic"].append(topic)
             out["partition"].append(part)
             out["offset"].append(off)
             out["id"].append(pid)
@@ -80,6 +81,7 @@ def decode_in_python(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             out,
             schema=pa.schema(
                 [
+                    ("topic", pa.string()),
                     ("partition", pa.int32()),
                     ("offset", pa.int64()),
                     ("id", pa.int64()),

@@ -100,7 +100,9 @@ def custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     each topic record into an id and a text; the lexicon job then scores the texts. The same
     two steps apply unchanged to a stream of records.
     """
-    records = spread(read_feed(spark, data_dir)).select("value", "partition", "offset")
+    records = spread(read_feed(spark, data_dir)).select("value", "topic", "partition", "offset")
     decoded = apply_transform(records, decode_in_python, PYTHON_DECODE_SCHEMA)
-    texts = decoded.filter(F.col("reason").isNull() & F.col("text").isNotNull())
-    return sentiment.score_texts(texts, ["partition", "offset", "id"], "text", lexicon_table(spark, data_dir))
+    # Copies of a record decode to equal rows; score each record once.
+    texts = decoded.filter(F.col("reason").isNull() & F.col("text").isNotNull()).distinct()
+    keys = ["topic", "partition", "offset", "id"]
+    return sentiment.score_texts(texts, keys, "text", lexicon_table(spark, data_dir))

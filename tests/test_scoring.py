@@ -7,6 +7,8 @@ import decimal
 import math
 import string
 
+from pyspark.sql import functions as F
+
 from feedpulse.plans import analytics, scoring
 
 import brute
@@ -110,3 +112,27 @@ def test_approximate_reports_are_within_bounds(spark, data_dir):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == est]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n), (r["team"], p)
+
+
+def test_exported_lines_read_back_to_the_same_values(spark, data_dir, tmp_path):
+    from feedpulse.operators.score_lines import parse_score_lines
+    from feedpulse.plans import loads
+
+    lines = scoring.export_tweet_sentiment(spark, data_dir, out_dir=str(tmp_path / "lines"))
+    assert lines.columns == ["batch_id", "line_no", "line"]
+    back = parse_score_lines(lines.withColumn("loaded_at", F.current_timestamp()))
+    assert back.filter(F.col("reason").isNotNull()).count() == 0
+    assert lines.filter(F.col("line").rlike(r"\s$")).count() == 0
+    cols = ["batch_id", "line_no", "id", "compound", "positive", "negative", "neutral"]
+    original = collections.Counter(tuple(r) for r in loads.load_tweet_sentiment(spark, data_dir).select(*cols).collect())
+    assert collections.Counter(tuple(r) for r in back.select(*cols).collect()) == original
+    written = spark.read.text(str(tmp_path / "lines"))
+    assert written.count() == sum(original.values())
+
+
+def test_custom_transform_scores_like_the_spark_decoder(spark, sf001):
+    custom = {(r["partition"], r["offset"]): tuple(r)[4:] for r in scoring.custom_transform(spark, sf001).collect()}
+    native = {(r["partition"], r["offset"]): tuple(r)[4:] for r in scoring.score_tweets(spark, sf001).collect()}
+    shared = set(custom) & set(native)
+    assert len(shared) > 0.95 * len(native)
+    assert all(custom[k] == native[k] for k in shared)

@@ -19,21 +19,31 @@ def work_root(spark: SparkSession) -> str:
     then recorded in the session so that later jobs of the same session share it.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
+    master = context.master if context is not None else spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; a cluster job needs a shared folder for its tables"
         )
     root = tempfile.mkdtemp(prefix="feedpulse-")
     spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if context is not None:
+        context.setCheckpointDir(root)
     return root
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a Spark Connect session, which has none."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of one job, below the work root.
 
@@ -56,9 +66,13 @@ def spread(df: DataFrame) -> DataFrame:
     A scan yields one task per file split; a small table stored as a single row group would
     leave all but one core idle during parsing or scoring. When the scan has fewer partitions
     than the session's default parallelism, rows are redistributed round-robin; a large input
-    (many splits) is returned unchanged, so a cluster never pays this shuffle.
+    (many splits) is returned unchanged, so a cluster never pays this shuffle. A Spark Connect
+    session exposes no partition count, and its input is left as scanned.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
+    context = _context(df.sparkSession)
+    if context is None:
+        return df
+    slots = context.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
@@ -70,7 +84,8 @@ def materialize(df: DataFrame) -> DataFrame:
     Used before iterative work (model training) so that each pass reads stored rows instead of
     recomputing the whole plan, and so that a lost executor costs a re-read, not a recompute.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(work_root(df.sparkSession))
+    root = work_root(df.sparkSession)
+    sc = _context(df.sparkSession)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)

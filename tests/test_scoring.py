@@ -136,3 +136,23 @@ def test_custom_transform_scores_like_the_spark_decoder(spark, sf001):
     shared = set(custom) & set(native)
     assert len(shared) > 0.95 * len(native)
     assert all(custom[k] == native[k] for k in shared)
+
+
+def test_classifier_accuracy_on_held_out_posts(spark, sf001):
+    from conftest import data_root
+
+    from feedpulse.operators import classifier
+    from feedpulse.plans import labels
+    from feedpulse.session import materialize
+
+    data_dir = f"{data_root()}/sf0.1"
+    examples = materialize(labels.labelled_texts(spark, data_dir))
+    held_out = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
+    model = classifier.train(examples.filter(~held_out))
+    test = examples.filter(held_out)
+    scored = classifier.predict(model, test)
+    accuracy = scored.select(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
+    assert test.count() >= 50 and accuracy >= 0.6
+    out = labels.train_sentiment_classifier(spark, sf001)
+    assert out.columns == ["id", "ts", "predicted"]
+    assert set(r[0] for r in out.select("predicted").distinct().collect()) <= {"positive", "negative", "neutral"}

@@ -236,3 +236,32 @@ def test_stored_table_jobs_match_direct_queries(spark, sf001):
     assert views["sentiment_histogram"] == len(direct)
     assert views["tweets_per_team"] == reports.tweets_per_team(spark, sf001).count()
     assert views["tweet_scores"] == reports.tweet_scores(spark, sf001).count()
+
+
+def test_repeated_ids(spark, data_dir):
+    tweets = brute.load_tweets(data_dir)
+    scores, _ = brute.score_lines(data_dir)
+    n_scores = collections.Counter(s["id"] for s in scores)
+    by_id = collections.defaultdict(list)
+    for t in tweets:
+        by_id[t["id"]].append(t)
+    want = {}
+    for i, rows in by_id.items():
+        if len(rows) > 1:
+            want[i] = (len(rows), len({r["tweet"] for r in rows}), min(r["ts"] for r in rows), max(r["ts"] for r in rows), len(rows) * n_scores[i])
+    got = {r["id"]: (r["deliveries"], r["distinct_payloads"], r["first_ts"], r["last_ts"], r["joined_rows"]) for r in analytics.repeated_ids(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_sentiment_histogram_deduplicated(spark, data_dir):
+    rules = brute.team_rules(data_dir)
+    latest = {r["id"]: r for r in _latest(_deliveries(data_dir))}
+    scores, _ = brute.score_lines(data_dir, keep_loaded_at=True)
+    newest = {}
+    for s in scores:
+        k = (s["loaded_at"], s["batch_id"], s["line_no"])
+        if s["id"] not in newest or k > newest[s["id"]][0]:
+            newest[s["id"]] = (k, s)
+    pairs = [{"team": latest[i]["team"], "compound": s["compound"]} for i, (_, s) in newest.items() if i in latest]
+    got = [tuple(r) for r in analytics.sentiment_histogram_deduplicated(spark, data_dir).collect()]
+    assert got == _crosstab(pairs, lambda r: brute.sentiment_bucket(r["compound"]), rules)

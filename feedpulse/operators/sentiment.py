@@ -34,8 +34,8 @@ lexicon when its estimated size is under the broadcast threshold, and adaptive e
 checks the measured size again at run time, so a lexicon too large to broadcast falls back to
 a shuffle join instead of failing. The per-text sums are plain partial aggregates: every map task
 reduces its texts to one row each before the only shuffle, however long a text is.
-Valences are summed as decimals, so the sign tests in steps 8 and 9 never depend on the
-order in which a cluster adds them up.
+Valences are summed exactly, as integer multiples of 1e-9, so the sign tests in steps 8 and 9
+never depend on the order in which a cluster adds them up.
 """
 
 from __future__ import annotations
@@ -60,6 +60,9 @@ NORMALISATION_ALPHA = 15.0
 
 SCORE_COLUMNS = ["compound", "positive", "negative", "neutral"]
 
+# Token valences are summed as whole numbers of 1e-9 (VALENCE_SCALE units per 1.0).
+VALENCE_SCALE = 1_000_000_000
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
@@ -250,13 +253,17 @@ def score_texts(docs: DataFrame, keys: list[str], text_col: str, table: DataFram
     for d in (1, 2, 3):
         rows = _lookup(rows, table, d, only_if=F.col("_nz"))
     rows = _with_token_valence(rows)
-    per_token = rows.select(*keys, "_e", "_pos", F.col("_v").cast("decimal(24,12)").alias("_vd"))
+    # Valences as whole numbers of 1e-9: exact, order-independent sums in 64-bit
+    # integers (decimal sums of this width would fall back to arbitrary-precision objects).
+    scaled = F.round(F.col("_v") * F.lit(VALENCE_SCALE)).cast("bigint")
+    per_token = rows.select(*keys, "_e", "_pos", scaled.alias("_vd"))
     vcol = F.col("_vd")
+    one = F.lit(VALENCE_SCALE)
     sums = per_token.groupBy(*keys, "_e").agg(
         F.count("_pos").alias("_n"),
         F.sum(vcol).alias("_sum"),
-        F.sum(F.when(vcol > 0, vcol + 1).otherwise(F.lit(0))).alias("_pm"),
-        F.sum(F.when(vcol < 0, F.lit(1) - vcol).otherwise(F.lit(0))).alias("_nm"),
+        F.sum(F.when(vcol > 0, vcol + one).otherwise(F.lit(0))).alias("_pm"),
+        F.sum(F.when(vcol < 0, one - vcol).otherwise(F.lit(0))).alias("_nm"),
         F.count_if(vcol == 0).alias("_zeros"),
     )
     return sums.select(*keys, *_final_scores()).fillna(0.0, SCORE_COLUMNS)
@@ -266,12 +273,14 @@ def _final_scores() -> list[Column]:
     """Steps 8 and 9 from the per-text sums."""
     e = F.col("_e")
     total_sum = F.col("_sum")
-    s = total_sum.cast("double")
+    s = total_sum.cast("double") / F.lit(float(VALENCE_SCALE))
     s = F.when(total_sum > 0, s + e).when(total_sum < 0, s - e).otherwise(s)
     compound = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + F.lit(NORMALISATION_ALPHA))))
     pm, nm = F.col("_pm"), F.col("_nm")
-    pmass = F.when(pm > nm, pm.cast("double") + e).otherwise(pm.cast("double"))
-    nmass = F.when(pm < nm, nm.cast("double") + e).otherwise(nm.cast("double"))
+    pm_d = pm.cast("double") / F.lit(float(VALENCE_SCALE))
+    nm_d = nm.cast("double") / F.lit(float(VALENCE_SCALE))
+    pmass = F.when(pm > nm, pm_d + e).otherwise(pm_d)
+    nmass = F.when(pm < nm, nm_d + e).otherwise(nm_d)
     total = pmass + nmass + F.col("_zeros").cast("double")
     has = F.col("_n") > 0
     return [

@@ -55,17 +55,23 @@ def parse_score_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_nfields")
 
 
-def load_tweet_sentiment(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def load_tweet_sentiment(
+    lines: DataFrame, keep: tuple[str, ...] = (), columns: list[str] | None = None
+) -> DataFrame:
     """One typed row per valid distinct line; an id scored several times keeps every row.
 
     ``keep`` names extra input columns to carry along (``loaded_at`` for newest-score picks).
+    ``columns`` limits the output to the columns a job needs; copies are still removed by the
+    line key, but only those columns travel through the shuffle.
     """
-    return (
+    out = [*(columns or SENTIMENT_COLUMNS), *keep]
+    distinct = (
         parse_score_lines(lines)
         .filter(F.col("reason").isNull())
-        .select(*SENTIMENT_COLUMNS, *keep)
+        .select(*LINE_KEY, *[c for c in out if c not in LINE_KEY])
         .distinct()
     )
+    return distinct.select(*out)
 
 
 def rejected_score_lines(lines: DataFrame) -> DataFrame:

@@ -10,8 +10,12 @@ from feedpulse.operators.rules import Rule, load_rules
 from feedpulse.session import spread
 from feedpulse.sources import read_feed, read_score_lines, read_tag_rules
 
-# Columns the counting reports read from tweets rows; nothing else reaches their shuffles.
+# Columns the counting reports read from tweets rows and score rows; nothing else reaches
+# their shuffles.
 COUNT_COLUMNS = ["id", "ts", "team"]
+TEAM_COLUMNS = ["id", "team"]
+SCORE_ID_COLUMNS = ["id"]
+SCORE_COMPOUND_COLUMNS = ["id", "compound"]
 
 
 def team_rules(spark: SparkSession, data_dir: str, rule_set: str = presets.TEAMS_RULE_SET) -> list[Rule]:
@@ -46,9 +50,12 @@ def tweets_frame(
     return tweets if with_record_key else tweets.drop(*decode.RECORD_KEY)
 
 
-def sentiment_frame(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The tweet_sentiment rows (see ``load_tweet_sentiment``); ``keep`` carries input columns."""
-    return score_lines.load_tweet_sentiment(spread(read_score_lines(spark, data_dir)), keep)
+def sentiment_frame(
+    spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), columns: list[str] | None = None
+) -> DataFrame:
+    """The tweet_sentiment rows (see ``load_tweet_sentiment``); ``keep`` carries input columns
+    and ``columns`` limits the output to what the caller reads."""
+    return score_lines.load_tweet_sentiment(spread(read_score_lines(spark, data_dir)), keep, columns)
 
 
 def load_tweets(spark: SparkSession, data_dir: str) -> DataFrame:

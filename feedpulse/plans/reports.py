@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import reports
 from feedpulse.operators.rules import keyword_columns
-from feedpulse.plans.loads import COUNT_COLUMNS, sentiment_frame, team_rules, tweets_frame
+from feedpulse.plans.loads import (
+    COUNT_COLUMNS,
+    SCORE_COMPOUND_COLUMNS,
+    SCORE_ID_COLUMNS,
+    TEAM_COLUMNS,
+    sentiment_frame,
+    team_rules,
+    tweets_frame,
+)
 
 
 def tweet_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,35 +24,38 @@ def tweet_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tweets_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined rows per team, Unknown included, the count formatted as '1,234'."""
-    tweets = tweets_frame(spark, data_dir, columns=COUNT_COLUMNS)
-    return reports.tweets_per_team(tweets, sentiment_frame(spark, data_dir))
+    tweets = tweets_frame(spark, data_dir, columns=TEAM_COLUMNS)
+    return reports.tweets_per_team(tweets, sentiment_frame(spark, data_dir, columns=SCORE_ID_COLUMNS))
 
 
 def tweets_per_sentiment_per_team_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined rows per arrival minute, sentiment bucket and team, the count formatted."""
     tweets = tweets_frame(spark, data_dir, columns=COUNT_COLUMNS)
-    return reports.sentiment_timeseries(tweets, sentiment_frame(spark, data_dir))
+    return reports.sentiment_timeseries(tweets, sentiment_frame(spark, data_dir, columns=SCORE_COMPOUND_COLUMNS))
 
 
 def sentiment_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment bucket by team cross-tab, one ``<keyword>_tweets`` column per team rule."""
     rules = team_rules(spark, data_dir)
-    tweets = tweets_frame(spark, data_dir, columns=COUNT_COLUMNS, rules=rules)
-    return reports.sentiment_histogram(tweets, sentiment_frame(spark, data_dir), keyword_columns(rules))
+    tweets = tweets_frame(spark, data_dir, columns=TEAM_COLUMNS, rules=rules)
+    scores = sentiment_frame(spark, data_dir, columns=SCORE_COMPOUND_COLUMNS)
+    return reports.sentiment_histogram(tweets, scores, keyword_columns(rules))
 
 
 def sentiment_histogram_legacy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment histogram as an engine that sums formatted counts would report it."""
     rules = team_rules(spark, data_dir)
     tweets = tweets_frame(spark, data_dir, columns=COUNT_COLUMNS, rules=rules)
-    return reports.sentiment_histogram_legacy_counts(tweets, sentiment_frame(spark, data_dir), keyword_columns(rules))
+    scores = sentiment_frame(spark, data_dir, columns=SCORE_COMPOUND_COLUMNS)
+    return reports.sentiment_histogram_legacy_counts(tweets, scores, keyword_columns(rules))
 
 
 def timeseries_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival minute by team cross-tab of joined rows."""
     rules = team_rules(spark, data_dir)
     tweets = tweets_frame(spark, data_dir, columns=COUNT_COLUMNS, rules=rules)
-    return reports.timeseries_histogram(tweets, sentiment_frame(spark, data_dir), keyword_columns(rules))
+    scores = sentiment_frame(spark, data_dir, columns=SCORE_ID_COLUMNS)
+    return reports.timeseries_histogram(tweets, scores, keyword_columns(rules))
 
 
 def timeseries_histogram_by_created(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +63,7 @@ def timeseries_histogram_by_created(spark: SparkSession, data_dir: str) -> DataF
     rules = team_rules(spark, data_dir)
     return reports.timeseries_histogram(
         tweets_frame(spark, data_dir, columns=["id", "created", "team"], rules=rules),
-        sentiment_frame(spark, data_dir),
+        sentiment_frame(spark, data_dir, columns=SCORE_ID_COLUMNS),
         keyword_columns(rules),
         time_col="created",
         bucket_name="created_bucket",

@@ -10,7 +10,15 @@ from feedpulse.operators import analytics, latest, reports
 from feedpulse.operators.decode import TWEET_COLUMNS, doc_path
 from feedpulse.operators.rules import Rule, keyword_columns
 from feedpulse.operators.score_lines import SENTIMENT_COLUMNS
-from feedpulse.plans.loads import COUNT_COLUMNS, SCORE_LINE_CHECKS_SQL, sentiment_frame, team_rules, tweets_frame
+from feedpulse.plans.loads import (
+    COUNT_COLUMNS,
+    SCORE_COMPOUND_COLUMNS,
+    SCORE_ID_COLUMNS,
+    SCORE_LINE_CHECKS_SQL,
+    sentiment_frame,
+    team_rules,
+    tweets_frame,
+)
 from feedpulse.session import spread
 from feedpulse.sources import read_feed
 
@@ -72,13 +80,13 @@ def sentiment_histogram_deduplicated(spark: SparkSession, data_dir: str) -> Data
 def tweets_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined rows per team location."""
     tweets = tweets_frame(spark, data_dir, columns=["id", "team_location"])
-    return analytics.tweets_per_location(tweets, sentiment_frame(spark, data_dir))
+    return analytics.tweets_per_location(tweets, sentiment_frame(spark, data_dir, columns=SCORE_ID_COLUMNS))
 
 
 def team_sentiment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team over joined rows: volume, summed compound, positive and negative row counts."""
     tweets = tweets_frame(spark, data_dir, columns=["id", "team"])
-    return analytics.team_sentiment_totals(tweets, sentiment_frame(spark, data_dir))
+    return analytics.team_sentiment_totals(tweets, sentiment_frame(spark, data_dir, columns=SCORE_COMPOUND_COLUMNS))
 
 
 def team_minute_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +109,7 @@ def sentiment_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and summed compound per declared language over joined rows."""
     lang = {"lang": json_string(F.col("doc"), doc_path("lang"))}
     tweets = tweets_frame(spark, data_dir, extra=lang, columns=["id", "lang"])
-    return analytics.sentiment_by_language(tweets, sentiment_frame(spark, data_dir))
+    return analytics.sentiment_by_language(tweets, sentiment_frame(spark, data_dir, columns=SCORE_COMPOUND_COLUMNS))
 
 
 def _with_author(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
@@ -122,7 +130,7 @@ def approx_distinct_authors_per_team(spark: SparkSession, data_dir: str) -> Data
 def approx_compound_quantiles_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of compound per team over joined rows."""
     tweets = tweets_frame(spark, data_dir, columns=["id", "team"])
-    joined = tweets.join(sentiment_frame(spark, data_dir).select("id", "compound"), "id")
+    joined = tweets.join(sentiment_frame(spark, data_dir, columns=SCORE_COMPOUND_COLUMNS), "id")
     return analytics.approx_compound_quantiles_per_team(joined)
 
 
@@ -133,18 +141,20 @@ def arrival_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unscored_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tweets whose id has no score yet."""
-    return analytics.unscored_tweets(tweets_frame(spark, data_dir, columns=COUNT_COLUMNS), sentiment_frame(spark, data_dir))
+    tweets = tweets_frame(spark, data_dir, columns=COUNT_COLUMNS)
+    return analytics.unscored_tweets(tweets, sentiment_frame(spark, data_dir, columns=SCORE_ID_COLUMNS))
 
 
 def orphan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored scores whose id matches no stored tweet."""
-    return analytics.orphan_scores(tweets_frame(spark, data_dir, columns=["id"]), sentiment_frame(spark, data_dir))
+    scores = sentiment_frame(spark, data_dir, columns=["batch_id", "line_no", "id", "compound"])
+    return analytics.orphan_scores(tweets_frame(spark, data_dir, columns=["id"]), scores)
 
 
 def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids delivered more than once, with payload variety and joined-row impact."""
     tweets = tweets_frame(spark, data_dir, columns=["id", "ts", "tweet"])
-    return analytics.repeated_ids(tweets, sentiment_frame(spark, data_dir))
+    return analytics.repeated_ids(tweets, sentiment_frame(spark, data_dir, columns=SCORE_ID_COLUMNS))
 
 
 def partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +165,7 @@ def partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_coverage_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arrival minute, how many tweets already have a score."""
     tweets = tweets_frame(spark, data_dir, columns=["id", "ts"])
-    return analytics.score_coverage_by_minute(tweets, sentiment_frame(spark, data_dir))
+    return analytics.score_coverage_by_minute(tweets, sentiment_frame(spark, data_dir, columns=SCORE_ID_COLUMNS))
 
 
 # DuckDB statement of latest_score_per_id over a view ``score_lines``.

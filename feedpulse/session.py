@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -14,26 +13,22 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def work_root(spark: SparkSession) -> str:
     """Folder for stored tables, stream checkpoints and quarantines.
 
-    The cluster names a shared folder in ``spark.checkpoint.dir``; every job writes below it.
-    Only a local-mode session without that setting gets a private temporary folder, which is
-    then recorded in the session so that later jobs of the same session share it.
+    The cluster names a shared folder in ``spark.checkpoint.dir`` or with ``setCheckpointDir``;
+    every job writes below it. Only a local-mode session without either gets a private
+    temporary folder, set as the session's checkpoint folder so that later jobs share it.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     context = _context(spark)
     if not root and context is not None:
         root = context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    master = context.master if context is not None else spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
+        if not root and context.master.startswith("local") and "cluster" not in context.master:
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="feedpulse-"))
+            root = context.getCheckpointDir()
+    if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; a cluster job needs a shared folder for its tables"
         )
-    root = tempfile.mkdtemp(prefix="feedpulse-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    if context is not None:
-        context.setCheckpointDir(root)
-    return root
+    return root.rstrip("/")
 
 
 def _context(spark: SparkSession):
@@ -45,14 +40,12 @@ def _context(spark: SparkSession):
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of one job, below the work root.
+    """The path of a fresh folder for one run of one job, below the work root.
 
     Each run gets its own folder so that reruns never see or clobber another run's files.
+    Spark's writers create it, so it may lie in any file system that Spark can reach.
     """
-    path = f"{work_root(spark)}/feedpulse/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{work_root(spark)}/feedpulse/{job}/{uuid.uuid4().hex}"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -89,3 +82,14 @@ def materialize(df: DataFrame) -> DataFrame:
     if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh run folder and continue from the written table.
+
+    Compressed and columnar, so the better way to keep a large intermediate result that
+    several later jobs read; a lost executor costs a re-read.
+    """
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import passages
+from feedpulse.llm import passages, similar_texts
 from feedpulse.session import table_path
 
 
@@ -24,3 +24,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their five-word sequences, directly or in steps."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return similar_texts.similar_texts(docs, percent=80, n=5).select("doc.id", "n_shingles", "component_id").withColumnRenamed("id", "doc_id")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import passages, similar_texts
+from feedpulse.llm import passages, similar_texts, similar_vectors, top_k
 from feedpulse.session import table_path
 
 
@@ -30,3 +30,21 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their five-word sequences, directly or in steps."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return similar_texts.similar_texts(docs, percent=80, n=5).select("doc.id", "n_shingles", "component_id").withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector, on a scale of 1024 steps."""
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _table(spark, data_dir, "embeddings").where(finite).select("vec_id", scaled.alias("embedding"))
+    return top_k.top_k(vectors, F.col("vec_id") % 100 == 0, k=10).select(
+        "query_id", "rank", F.col("id").alias("vec_id"), "score"
+    )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between vectors of cosine 0.95 or more, and which vector stays for each group."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return similar_vectors.similar_vectors(vectors, cosine=0.95).select(
+        "vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
+    )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import passages, similar_texts, similar_vectors, top_k
+from feedpulse.llm import languages, packing, passages, similar_texts, similar_vectors, site_lines, top_k
 from feedpulse.session import table_path
 
 
@@ -48,3 +48,31 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_vectors.similar_vectors(vectors, cosine=0.95).select(
         "vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+SEQUENCE_LENGTHS = (8192, 16384, 32768)
+"""Permitted lengths of training sequences, in characters."""
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from two thirds of those that have a label."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = languages.learn(docs.where(~held_out).select("text", "lang"))
+    return languages.label(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", F.col("language").alias("lang_pred"), F.col("language_share").alias("score"), "language_spans"
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document, or each piece of a long one, stands in the training sequences."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return packing.pack(docs, SEQUENCE_LENGTHS).select(
+        F.col("doc.id").alias("doc_id"), "start", "length", "sequence", "position", "capacity"
+    )
+
+
+def texts_without_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that stand on a tenth of the pages of their source."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    return site_lines.drop_site_lines(docs, site_column="source", ratio=0.1)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import languages, packing, passages, similar_texts, similar_vectors, site_lines, top_k
+from feedpulse.llm import languages, packing, passages, pieces, similar_texts, similar_vectors, site_lines, top_k, warc
 from feedpulse.session import table_path
 
 
@@ -76,3 +76,21 @@ def texts_without_site_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that stand on a tenth of the pages of their source."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return site_lines.drop_site_lines(docs, site_column="source", ratio=0.1)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back, equal ones as revisits of the first."""
+    index = warc.write_archives(_table(spark, data_dir, "pages"))
+    return warc.read_records(index).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), "refers_to"
+    )
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of each document's text, and whether decoding them gives the text back."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = pieces.default_model()
+    restored = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return pieces.decode(pieces.encode(docs, model), model).select(
+        "doc_id", F.size("pieces").alias("n_pieces"), restored.alias("restored"), "pieces"
+    )

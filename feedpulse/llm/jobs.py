@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import languages, packing, passages, pieces, similar_texts, similar_vectors, site_lines, top_k, warc
+from feedpulse.llm import languages, packing, passages, pieces, pitman_yor, similar_texts, similar_vectors, site_lines, top_k, warc
 from feedpulse.session import table_path
 
 
@@ -94,3 +94,14 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.decode(pieces.encode(docs, model), model).select(
         "doc_id", F.size("pieces").alias("n_pieces"), restored.alias("restored"), "pieces"
     )
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document under a model of six sevenths of the corpus."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = pitman_yor.learn(docs.where(~held_out))
+    return pitman_yor.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score",
+    )

@@ -239,18 +239,20 @@ def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column:
     add-one counts of single tokens and under the model. Null and empty texts are an end alone."""
     shares, bottom = model.shares, model.tokens + model.vocabulary + 1
     top = model.table.orderBy(F.desc("n"), "word").limit(FREQUENT)
-    rows = sorted(top.collect(), key=lambda r: r.word & (2**64 - 1))
-    chances = np.array([r.p for r in rows])[:, None] * shares
-    for i, r in enumerate(rows):
-        for context, more in r.seen:
-            chances[i, context] += more
+    rows = top.toArrow().combine_chunks()  # Arrow, as a list of rows would take many times the memory
+    names = rows["word"].to_numpy().view(np.uint64)
+    chances = rows["p"].to_numpy()[:, None] * shares
+    if len(names):
+        seen = rows["seen"].combine_chunks()
+        word = np.repeat(np.arange(len(names)), np.diff(seen.offsets.to_numpy()))
+        chances[word, seen.flatten().field("context").to_numpy()] += seen.flatten().field("more").to_numpy()
+    order = np.argsort(names)
     frequent = docs.sparkSession.sparkContext.broadcast(
         _Frequent(
-            np.array([r.word for r in rows], dtype=np.int64).view(np.uint64), np.log10(chances).astype(np.float32),
-            np.log10([(r.n + 1) / bottom for r in rows]), model.contexts,
+            names[order], np.log10(chances).astype(np.float32)[order],
+            np.log10((rows["n"].to_numpy() + 1) / bottom)[order], model.contexts,
         )
     )
-
     texts = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"))
     part = "part struct<tokens:bigint,known:bigint,base:double,score:double>, rare array<bigint>"
     schema = T.StructType([*texts.schema.fields[:2], *T.DataType.fromDDL(part).fields])

@@ -31,8 +31,8 @@ def cut_to_minute(ts: Column, width_seconds: int = 60) -> Column:
 
 
 def minute_of_ntz(ts: Column) -> Column:
-    """A TIMESTAMP_NTZ cut down to the start of its minute."""
-    return F.date_trunc("minute", ts)
+    """A TIMESTAMP_NTZ from 1970 on, cut down to the start of its minute."""
+    return F.timestamp_add("MINUTE", F.timestamp_diff("MINUTE", epoch_ntz(), ts), epoch_ntz())
 
 
 def epoch_seconds_to_ntz(seconds: Column) -> Column:
@@ -40,6 +40,6 @@ def epoch_seconds_to_ntz(seconds: Column) -> Column:
 
     Values before 1970 or after year 9999 give NULL instead of overflowing.
     """
-    in_range = (seconds >= F.lit(0)) & (seconds < F.lit(END_OF_YEAR_9999))
-    micros = F.round(seconds * F.lit(1_000_000), 0).cast("bigint")
-    return F.when(in_range, F.timestamp_add("MICROSECOND", micros, epoch_ntz()))
+    micros = F.round(seconds * F.lit(1_000_000), 0)
+    in_range = (seconds >= F.lit(0)) & (micros < F.lit(END_OF_YEAR_9999 * 1_000_000))
+    return F.when(in_range, F.timestamp_add("MICROSECOND", micros.try_cast("bigint"), epoch_ntz()))

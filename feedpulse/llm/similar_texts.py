@@ -64,7 +64,8 @@ def similar_texts(
 
 def _links(texts: DataFrame, sets: DataFrame, rows: DataFrame, n: int, order, percent: int) -> DataFrame:
     """Links ``(a, b)`` between different sets that connect all sets which similarity connects."""
-    heads = sets.select("row", F.explode("head").alias("gram"))
+    # Dealt out once: the aggregation and the join both read this shuffle.
+    heads = sets.select("row", F.explode("head").alias("gram")).repartition("gram")
     leaders = heads.groupBy("gram").agg(F.min("row").alias("leader"), F.max("row").alias("last")).where("leader < last")
     met = heads.join(leaders.select("gram", "leader"), "gram")
     names = rows.select("row", "set", "n_shingles")
@@ -178,29 +179,23 @@ def _ordered_sets(texts: DataFrame, n: int, order, percent: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: DataFrame, rows: DataFrame, n: int, order, percent: int) -> DataFrame:
     """Those of the pairs ``(a, b)`` of sets that are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    wanted = rows.select("row", "doc").join(wanted, "row")
+    salts = pairs.groupBy("a").agg((F.count("*") / SALT).cast("int").alias("salts"))
+    members = pairs.join(salts, "a").select(F.col("b").alias("row"), "a", F.expr("pmod(hash(b), salts + 1)").alias("salt"), "b")
+    leads = salts.select(F.col("a").alias("row"), "a", F.explode(F.sequence(F.lit(0), "salts")).alias("salt"), F.lit(None).cast("long").alias("b"))
+    places = members.unionByName(leads).groupBy("row").agg(F.collect_list(F.struct("a", "salt", "b")).alias("places"))
+    places = places.join(rows.select("row", "doc"), "row").select("doc", "places")
+    schema = T.StructType([places.schema["places"], T.StructField("grams", T.ArrayType(T.LongType()))])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column("text")):
                 grams = [_sorted_grams(g, order.value) for g in _grams(chunk, n)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(chunk.first, chunk.last - chunk.first), pa.array(grams, pa.list_(pa.int64()))],
-                    ["row", "grams"],
-                )
+                own = batch.column("places").slice(chunk.first, chunk.last - chunk.first)
+                yield pa.RecordBatch.from_arrays([own, pa.array(grams, pa.list_(pa.int64()))], schema.names)
 
-    full = texts.join(wanted, "doc").select("row", "text").mapInArrow(build, "row long, grams array<long>")
-    full = stored(full.dropDuplicates(["row"]), "similar_texts")
-    salts = pairs.groupBy("a").agg((F.count("*") / SALT).cast("int").alias("salts"))
-    members = (
-        pairs.join(salts, "a").join(full.withColumnRenamed("row", "b"), "b")
-        .select("a", F.expr("pmod(hash(b), salts + 1)").alias("salt"), "b", "grams")
-    )
-    leads = full.withColumnRenamed("row", "a").join(salts, "a").select(
-        "a", F.explode(F.sequence(F.lit(0), "salts")).alias("salt"), F.lit(None).cast("long").alias("b"), "grams"
-    )
-    trie = members.unionByName(leads).repartition("a", "salt").sortWithinPartitions("a", "salt", F.isnotnull("b"), "grams")
+    full = texts.join(places, "doc").select("places", "text").mapInArrow(build, schema)
+    trie = full.select(F.explode("places").alias("place"), "grams").select("place.*", "grams")
+    trie = trie.repartition("a", "salt").sortWithinPartitions("a", "salt", F.isnotnull("b"), "grams")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lead = probe = None

@@ -41,7 +41,7 @@ def team_sentiment_totals(tweets: DataFrame, sentiment: DataFrame) -> DataFrame:
         .groupBy("team")
         .agg(
             F.sum(nt * F.col("_ns")).alias("tweet_count"),
-            F.sum(nt * F.col("_cs")).cast("double").alias("compound_sum"),
+            F.sum(nt.cast("decimal(10,0)") * F.col("_cs").cast("decimal(27,18)")).cast("double").alias("compound_sum"),
             F.sum(nt * F.col("_pc")).alias("positive_count"),
             F.sum(nt * F.col("_nc")).alias("negative_count"),
         )

@@ -94,8 +94,8 @@ def derive_tweet_columns(valid: DataFrame, rules: list[Rule], match: str = "subs
         {
             "ts": cut_to_second(F.col("timestamp")),
             "text": json_string(doc, doc_path("text")),
-            "_retweets": json_number(doc, doc_path("retweet_count")),
-            "_created_at": json_number(doc, doc_path("created_at")),
+            "_retweets": json_number(doc, doc_path("retweet_count"), scale=27),
+            "_created_at": json_number(doc, doc_path("created_at"), scale=18),
         }
     )
     typed = numbers.withColumns(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.numbers import format_count, legacy_count_value, sentiment_bucket
 from feedpulse.functions.text import delete_line_feeds
-from feedpulse.functions.time import cut_to_minute
+from feedpulse.functions.time import cut_to_minute, minute_of_ntz
 
 TWEET_SCORE_COLUMNS = [
     "id",
@@ -150,7 +150,7 @@ def timeseries_histogram(
     """Minute by team cross-tab of joined rows. ``time_col`` picks arrival (``ts``) or creation
     (``created``) time; rows with a NULL time are left out."""
     col = F.col(time_col)
-    minute = F.date_trunc("minute", col) if time_col == "created" else cut_to_minute(col)
+    minute = minute_of_ntz(col) if time_col == "created" else cut_to_minute(col)
     counts = joined_counts(
         tweets.filter(col.isNotNull()), sentiment, {bucket_name: minute, "team": F.col("team")}, {}
     )
@@ -159,11 +159,13 @@ def timeseries_histogram(
 
 def sample_scored(tweets: DataFrame, sentiment: DataFrame, n: int = 10, seed: int | None = None) -> DataFrame:
     """``n`` joined rows drawn uniformly without replacement, line feeds removed from the text.
+    A ``seed`` makes the draw depend on the rows alone, so it repeats on any cluster.
 
     Ordering by a random number and keeping the first ``n`` plans as a top-k: each task keeps
     its own best ``n`` and only those reach the final merge, so no full sort happens.
     """
     scores = sentiment.select("id", "positive", "neutral", "negative")
+    drawn = F.rand() if seed is None else F.xxhash64(F.lit(seed), "id", "text", "positive", "neutral", "negative")
     return (
         tweets.select("id", "text")
         .join(scores, "id", "inner")
@@ -172,7 +174,7 @@ def sample_scored(tweets: DataFrame, sentiment: DataFrame, n: int = 10, seed: in
             "positive",
             "neutral",
             "negative",
-            F.rand(seed).alias("_r"),
+            drawn.alias("_r"),
         )
         .orderBy("_r")
         .limit(n)

@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from feedpulse import presets
 
-# A rule set is compiled into one CASE expression; beyond this size a table lookup would be
-# the better design, so larger sets are refused instead of silently building a huge plan.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -28,18 +24,15 @@ def preset_rules(preset: list[tuple[str, str, str]] = presets.TEAMS) -> list[Rul
 def load_rules(rules: DataFrame, rule_set: str = presets.TEAMS_RULE_SET) -> list[Rule]:
     """The rules of one set, in ascending priority.
 
-    A rule set is configuration of bounded size (checked against ``MAX_RULES``); it is read once
-    at planning time and compiled into the query as literals.
+    A rule set is configuration that people write; it is read once at planning time and compiled
+    into the query as literals.
     """
     rows = (
         rules.filter(F.col("rule_set") == rule_set)
         .select("priority", "rule_id", "keyword", "label", "location")
         .orderBy("priority", "rule_id")
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
     if not rows:
         raise ValueError(f"rule set {rule_set!r} has no rules")
     return [Rule(r["keyword"], r["label"], r["location"]) for r in rows]

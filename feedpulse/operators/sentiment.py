@@ -64,16 +64,6 @@ SCORE_COLUMNS = ["compound", "positive", "negative", "neutral"]
 VALENCE_SCALE = 1_000_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Counting at most ``max_rows + 1`` rows is cheap for a small table and stops early on a big
-    one, so the hint is only given to a table whose size has been checked.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def scoring_table(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """``token`` (lower case, unique), ``valence`` (NULL when not in the lexicon) and ``kind``.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedpulse.operators import decode, reports, score_lines
 from feedpulse.operators.rules import Rule, keyword_columns
 from feedpulse.plans.loads import sentiment_frame, team_rules, tweets_frame
-from feedpulse.session import new_run_dir, spread
+from feedpulse.session import new_run_dir
 from feedpulse.sources import read_feed, read_score_lines
 
 
@@ -58,8 +58,8 @@ def store_tables(spark: SparkSession, data_dir: str, run: str, rules: list[Rule]
 
     Each input is decoded once: valid and rejected rows come from the same decoded records.
     """
-    records = spread(read_feed(spark, data_dir))
-    lines = spread(read_score_lines(spark, data_dir))
+    records = read_feed(spark, data_dir)
+    lines = read_score_lines(spark, data_dir)
     paths = {
         "tweets": f"{run}/tweets",
         "tweet_sentiment": f"{run}/tweet_sentiment",

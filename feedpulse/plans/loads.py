@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from feedpulse import presets
 from feedpulse.operators import decode, score_lines
 from feedpulse.operators.rules import Rule, load_rules
-from feedpulse.session import spread
 from feedpulse.sources import read_feed, read_score_lines, read_tag_rules
 
 # Columns the counting reports read from tweets rows and score rows; nothing else reaches
@@ -45,7 +44,7 @@ def tweets_frame(
     """
     rules = rules or team_rules(spark, data_dir, rule_set)
     tweets = decode.tweets_with_record_key(
-        spread(read_feed(spark, data_dir)), rules, match, extra, distinct, columns
+        read_feed(spark, data_dir), rules, match, extra, distinct, columns
     )
     return tweets if with_record_key else tweets.drop(*decode.RECORD_KEY)
 
@@ -55,7 +54,7 @@ def sentiment_frame(
 ) -> DataFrame:
     """The tweet_sentiment rows (see ``load_tweet_sentiment``); ``keep`` carries input columns
     and ``columns`` limits the output to what the caller reads."""
-    return score_lines.load_tweet_sentiment(spread(read_score_lines(spark, data_dir)), keep, columns)
+    return score_lines.load_tweet_sentiment(read_score_lines(spark, data_dir), keep, columns)
 
 
 def load_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +69,7 @@ def load_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the tweets load: each invalid record once, with its first failed check."""
-    return decode.rejected_records(spread(read_feed(spark, data_dir)))
+    return decode.rejected_records(read_feed(spark, data_dir))
 
 
 def load_tweet_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def load_tweet_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the sentiment load: each malformed line once, with its reason."""
-    return score_lines.rejected_score_lines(spread(read_score_lines(spark, data_dir)))
+    return score_lines.rejected_score_lines(read_score_lines(spark, data_dir))
 
 
 # DuckDB statement of the score-line parsing rules, over a view ``score_lines``: one row per

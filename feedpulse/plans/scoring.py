@@ -10,7 +10,7 @@ from feedpulse.operators import latest, sentiment
 from feedpulse.operators.score_lines import LINE_KEY
 from feedpulse.plans.analytics import DELIVERY_ORDER, latest_scores
 from feedpulse.plans.loads import sentiment_frame, tweets_frame
-from feedpulse.session import new_run_dir, spread
+from feedpulse.session import new_run_dir
 from feedpulse.operators.transform import PYTHON_DECODE_SCHEMA, apply_transform, decode_in_python
 from feedpulse.sources import read_documents, read_feed, read_lexicon, read_modifiers
 
@@ -41,7 +41,7 @@ def score_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for long multi-line documents, one score set per document."""
-    docs = spread(read_documents(spark, data_dir).select("doc_id", "text"))
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return sentiment.score_texts(docs, ["doc_id"], "text", lexicon_table(spark, data_dir))
 
 
@@ -100,7 +100,7 @@ def custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     each topic record into an id and a text; the lexicon job then scores the texts. The same
     two steps apply unchanged to a stream of records.
     """
-    records = spread(read_feed(spark, data_dir)).select("value", "topic", "partition", "offset")
+    records = read_feed(spark, data_dir).select("value", "topic", "partition", "offset")
     decoded = apply_transform(records, decode_in_python, PYTHON_DECODE_SCHEMA)
     # Copies of a record decode to equal rows; score each record once.
     texts = decoded.filter(F.col("reason").isNull() & F.col("text").isNotNull()).distinct()

@@ -53,24 +53,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all task slots before expensive per-row work.
-
-    A scan yields one task per file split; a small table stored as a single row group would
-    leave all but one core idle during parsing or scoring. When the scan has fewer partitions
-    than the session's default parallelism, rows are redistributed round-robin; a large input
-    (many splits) is returned unchanged, so a cluster never pays this shuffle. A Spark Connect
-    session exposes no partition count, and its input is left as scanned.
-    """
-    context = _context(df.sparkSession)
-    if context is None:
-        return df
-    slots = context.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and continue from the written copy.
 

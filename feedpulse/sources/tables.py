@@ -135,8 +135,8 @@ LEXICON_FILE_SCHEMA = T.StructType(
 def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
     """A lexicon stored as a tab-separated text file, in the columns of ``sentiment_lexicon``.
 
-    Quoting is off, so tokens such as ``:"(`` or ``'s`` are read as written; lines whose
-    valence is not a number are dropped.
+    Quoting is off, so tokens such as ``:"(`` or ``'s`` are read as written. Lines without a token
+    or a numeric valence are in ``rejected_lexicon_lines``.
     """
     raw = (
         spark.read.schema(LEXICON_FILE_SCHEMA)
@@ -149,3 +149,11 @@ def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
     return raw.filter(F.col("token").isNotNull() & F.col("valence").isNotNull()).select(
         "token", "valence", F.coalesce(F.col("sd"), F.lit(0.0)).alias("sd"), ratings.alias("ratings")
     )
+
+
+def rejected_lexicon_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``line`` and ``reason`` of each line of a lexicon file that ``read_lexicon_file`` leaves
+    out: ``token`` if it has none, else ``valence``."""
+    fields = F.split("value", "\t")
+    reason = F.when(fields[0] == "", "token").when(F.try_element_at(fields, F.lit(2)).try_cast("double").isNull(), "valence")
+    return spark.read.text(path).select(F.col("value").alias("line"), reason.alias("reason")).where("reason is not null")

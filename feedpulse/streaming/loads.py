@@ -119,7 +119,6 @@ def start_tweet_load_from_latest(
     load in full. With Kafka, ``startingOffsets="latest"`` on a new checkpoint does the same."""
     spark = source.sparkSession
     starts = start_offsets(spark, snapshot, start_time, f"{out_dir}/_start_offsets")
-    starts = sentiment.bounded_broadcast(starts, 1_000_000)
     after = source.join(starts, ["topic", "partition"], "left").filter(
         F.col("start_after").isNull() | (F.col("offset") > F.col("start_after"))
     ).select(*FEED_SCHEMA.fieldNames())

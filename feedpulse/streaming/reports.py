@@ -133,12 +133,13 @@ def start_watermarked_windows(
     """Posts per team in one-minute windows of creation time, emitted once a window closes.
 
     The watermark trails the newest creation time by ``delay``; a window is final when the
-    watermark passes its end, and posts created before the watermark are dropped. Copies are
-    removed within the same bound. Closed windows are appended to ``<out_dir>/windows``.
+    watermark passes its end, and posts created before the watermark are dropped. A creation time
+    later than the arrival counts as the arrival, so a wrong clock can't close windows. Closed windows are appended to ``<out_dir>/windows``.
     """
     valid = decoded_records(source, rules).filter(F.col("reason").isNull() & F.col("created").isNotNull())
     created_us = F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("created"))
-    events = valid.withColumn("created_ts", F.timestamp_micros(created_us)).withWatermark("created_ts", delay)
+    created_ts = F.least(F.timestamp_micros(created_us), F.col("ts"))
+    events = valid.withColumn("created_ts", created_ts).withWatermark("created_ts", delay)
     counts = (
         events.groupBy(F.window("created_ts", "1 minute").alias("w"), "team")
         .agg(F.count(F.lit(1)).alias("tweet_count"))
@@ -178,7 +179,9 @@ def run_live_views(
 
     try:
         deadline = time.monotonic() + timeout_seconds
-        while not (has_rows(tq) and has_rows(sq)) and time.monotonic() < deadline:
+        while not (has_rows(tq) and has_rows(sq)):
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"a load has committed nothing within {timeout_seconds} seconds")
             time.sleep(interval_seconds)
         register_report_views(spark, f"{out_dir}/tweets", f"{out_dir}/tweet_sentiment", rules)
         for _ in range(polls):

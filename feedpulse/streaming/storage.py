@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written yet. Any other error must be seen: a
+    table taken for empty would be replaced by the next micro-batch alone."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def write_microbatch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/microbatch={batch_id}")
 
@@ -26,16 +32,21 @@ def write_microbatch(df: DataFrame, path: str, batch_id: int) -> None:
 def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All micro-batches of an append table with ``schema`` (empty before the first one)."""
     try:
-        return spark.read.parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
+        table = spark.read.parquet(path)
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
+    return table.select(*schema.fieldNames())
 
 
 def committed_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
     """Newest committed version of a versioned table (optionally older than ``before``)."""
     try:
         log = spark.read.parquet(f"{path}/_commits")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not _is_missing(error):
+            raise
         return None
     if before is not None:
         log = log.filter(F.col("version") < before)

@@ -32,11 +32,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="feedpulse-test-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="feedpulse-test-"))
     yield session
 
 
@@ -45,6 +44,11 @@ def sf001() -> str:
     return f"{data_root()}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def sf01() -> str:
+    return f"{data_root()}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return f"{data_root()}/sf0.001"

@@ -138,15 +138,12 @@ def test_custom_transform_scores_like_the_spark_decoder(spark, sf001):
     assert all(custom[k] == native[k] for k in shared)
 
 
-def test_classifier_accuracy_on_held_out_posts(spark, sf001):
-    from conftest import data_root
-
+def test_classifier_accuracy_on_held_out_posts(spark, sf001, sf01):
     from feedpulse.operators import classifier
     from feedpulse.plans import labels
     from feedpulse.session import materialize
 
-    data_dir = f"{data_root()}/sf0.1"
-    examples = materialize(labels.labelled_texts(spark, data_dir))
+    examples = materialize(labels.labelled_texts(spark, sf01))
     held_out = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
     model = classifier.train(examples.filter(~held_out))
     test = examples.filter(held_out)

@@ -6,8 +6,8 @@ are compared exactly, walking the sorted sets as a trie: what two successive set
 is counted once, and a branch ends where the n-grams that remain can't reach the threshold.
 
 No task sees a whole group of copies, and pairs within a group aren't listed. Every set is first
-compared with one leader for each n-gram it shares, which joins most groups; only sets that are
-still apart and share an n-gram are then compared with each other.
+compared with one leader, with which it shares the most n-grams. That joins most groups; only sets that are
+still apart and share enough n-grams are then compared with each other.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,11 +71,14 @@ def _links(texts: DataFrame, sets: DataFrame, rows: DataFrame, n: int, order, pe
     names = rows.select("row", "set", "n_shingles")
     met = stored(
         met.join(names, "row")
-        .join(names.select(F.col("row").alias("leader"), F.col("set").alias("lead")), "leader")
-        .select("gram", "set", "lead", "n_shingles").distinct(),
+        .join(names.select(F.col("row").alias("leader"), F.col("set").alias("lead"), F.col("n_shingles").alias("n_lead")), "leader")
+        .select("gram", "set", "lead", "n_shingles", "n_lead").distinct(),
         "similar_texts",
     )
-    pairs = stored(met.where("set != lead").select(F.col("lead").alias("a"), F.col("set").alias("b")).distinct(), "similar_texts")
+    likely = met.where("set != lead").groupBy(F.col("lead").alias("a"), F.col("set").alias("b"), "n_lead", "n_shingles")
+    likely = likely.count().where(_enough_shared("n_lead", "n_shingles", percent))
+    pairs = likely.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
+    pairs = stored(pairs, "similar_texts")
     found = stored(_verified(pairs, texts, rows, n, order, percent), "similar_texts")
 
     groups = components(found).withColumnRenamed("node", "set")
@@ -86,12 +89,24 @@ def _links(texts: DataFrame, sets: DataFrame, rows: DataFrame, n: int, order, pe
     near = (F.col("n_shingles") * 100 >= F.col("n_shingles_b") * percent) & (F.col("n_shingles_b") * 100 >= F.col("n_shingles") * percent)
     rest = (
         apart.join(other, "gram").where((F.col("component") < F.col("component_b")) & near)
-        .select(F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")).distinct()
+        .groupBy(F.col("set").alias("a"), F.col("set_b").alias("b"), "n_shingles", "n_shingles_b").count()
+        .where(_enough_shared("n_shingles", "n_shingles_b", percent))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
     return found.unionByName(_verified(stored(rest, "similar_texts"), texts, rows, n, order, percent))
 
 
+def _enough_shared(size: str, other: str, percent: int) -> Column:
+    """Whether two sets that share ``count`` n-grams of their heads may be similar.
+
+    What they share beyond the heads lies in the tail of one of them, so the heads must hold the
+    rest of the n-grams that similarity needs."""
+    needed = F.ceil((F.col(size) + F.col(other)) * percent / (100 + percent) - 1e-6)
+    tail = F.ceil(F.greatest(size, other) * percent / 100 - 1e-6) - 1
+    return F.col("count") >= needed - tail
+
+
 def _grams(chunk, n: int) -> list[np.ndarray]:
     """The distinct n-gram hashes of each text of a chunk."""
     own = words(chunk)

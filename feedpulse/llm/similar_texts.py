@@ -6,8 +6,10 @@ are compared exactly, walking the sorted sets as a trie: what two successive set
 is counted once, and a branch ends where the n-grams that remain can't reach the threshold.
 
 No task sees a whole group of copies, and pairs within a group aren't listed. Every set is first
-compared with one leader, with which it shares the most n-grams. That joins most groups; only sets that are
-still apart and share enough n-grams are then compared with each other.
+compared with one leader, with which it shares the most n-grams. Leaders are the sets with the
+most common n-grams: of texts that each differ a little from one original, that is the original or
+what is closest to it, so it links with nearly all. Only sets that are still apart and share enough
+n-grams are then compared with each other.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ is sent to every task, and n-grams may share one."""
 SALT = 4096
 """A leader with more sets to compare than this is copied to several tasks."""
 
+RANK_BIT = 55
+"""Row numbers begin with the rank of the set above this bit, so that the smallest number of a group
+is its leader. The bits below number the rows of up to four million partitions."""
+
 
 def similar_texts(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80, n: int = 5
@@ -47,7 +53,9 @@ def similar_texts(
     texts = docs.select(identity(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
     order = _frequencies(texts, n)
     sets = stored(
-        _ordered_sets(texts, n, order, percent).withColumn("row", F.monotonically_increasing_id()), "similar_texts"
+        _ordered_sets(texts, n, order, percent)
+        .select("*", (F.shiftleft("rank", RANK_BIT) + F.monotonically_increasing_id()).alias("row")).drop("rank"),
+        "similar_texts",
     )
     first = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("row").alias("set"))
     rows = stored(
@@ -164,12 +172,19 @@ def _sorted_grams(grams: np.ndarray, frequency: np.ndarray) -> np.ndarray:
     return grams[np.argsort(frequency[(grams % np.uint64(SLOTS)).astype(np.int64)], kind="stable")].view(np.int64)
 
 
+def _rank(head: np.ndarray, frequency: np.ndarray) -> int:
+    if not len(head):
+        return 255
+    return 255 - int(8 * np.log2(frequency[(head % np.uint64(SLOTS)).astype(np.int64)]).mean())
+
+
 def _ordered_sets(texts: DataFrame, n: int, order, percent: int) -> DataFrame:
-    """Each text's number of n-grams, a hash of its set, and the head of its ordered set: so many
-    n-grams that similar sets share one of them."""
+    """Each text's number of n-grams, a hash of its set, the head of its ordered set (so many
+    n-grams that similar sets share one of them), and a rank from 0 to 255 that is the lower, the
+    more common the n-grams of the head are."""
     schema = T.StructType(
         [texts.schema["doc"], T.StructField("n_shingles", T.LongType()), T.StructField("digest", T.LongType()),
-         T.StructField("head", T.ArrayType(T.LongType()))]
+         T.StructField("head", T.ArrayType(T.LongType())), T.StructField("rank", T.LongType())]
     )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,12 +194,13 @@ def _ordered_sets(texts: DataFrame, n: int, order, percent: int) -> DataFrame:
                 sizes = np.array([len(g) for g in grams])
                 heads = [_sorted_grams(g, order.value)[: len(g) - (-(-len(g) * percent // 100)) + 1] for g in grams]
                 digests = [int(np.bitwise_xor.reduce(mix(g + np.uint64(len(g))))) for g in grams]
+                ranks = [_rank(h.view(np.uint64), order.value) for h in heads]
                 bounds = np.cumsum([0, *map(len, heads)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc").slice(chunk.first, chunk.last - chunk.first), pa.array(sizes),
                         pa.array(np.array(digests, dtype=np.uint64).view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(heads))),
+                        pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(heads))), pa.array(ranks, pa.int64()),
                     ],
                     schema.names,
                 )

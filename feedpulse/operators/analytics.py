@@ -13,8 +13,8 @@ from feedpulse.operators.reports import joined_counts
 def json_integer(doc: Column, path: str) -> Column:
     """The JSON integer at ``path`` as BIGINT; NULL when absent, not an integer or too large."""
     value = F.try_variant_get(doc, path, "variant")
-    kind = F.schema_of_variant(value)
-    is_integer = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\(\d+,0\)$")
+    # A DECIMAL is a number written with a point, such as 123.0, or one beyond 64 bits.
+    is_integer = F.schema_of_variant(value).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
     return F.when(is_integer, F.try_variant_get(doc, path, "bigint"))
 
 
@@ -98,7 +98,7 @@ def sentiment_by_language(tweets: DataFrame, sentiment: DataFrame) -> DataFrame:
         .groupBy("lang")
         .agg(
             F.sum(F.col("_nt") * F.col("_ns")).alias("tweet_count"),
-            F.sum(F.col("_nt") * F.col("_cs")).cast("double").alias("compound_sum"),
+            F.sum(F.col("_nt").cast("decimal(10,0)") * F.col("_cs").cast("decimal(27,18)")).cast("double").alias("compound_sum"),
         )
     )
 

@@ -141,6 +141,14 @@ def load_tweets(records: DataFrame, rules: list[Rule], match: str = "substring")
     return tweets_with_record_key(records, rules, match).select(*TWEET_COLUMNS)
 
 
+def all_rows(records: DataFrame, rules: list[Rule], match: str = "substring") -> DataFrame:
+    """Every distinct record once: its key, the tweets columns, and for an invalid record the
+    ``reason`` and the raw ``value`` (both NULL for a valid one)."""
+    rows = derive_tweet_columns(decode_feed(records), rules, match)
+    raw = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return rows.select(*RECORD_KEY, *TWEET_COLUMNS, raw, "reason").distinct()
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """One row per distinct invalid record, with the first check it fails."""
     return decode_feed(records).filter(F.col("reason").isNotNull()).select(*REJECT_COLUMNS).distinct()

@@ -74,6 +74,13 @@ def load_tweet_sentiment(
     return distinct.select(*out)
 
 
+def all_rows(lines: DataFrame) -> DataFrame:
+    """Every distinct line once: the typed columns, and for a malformed line the ``reason`` and the
+    raw ``line`` (both NULL for a valid one)."""
+    raw = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return parse_score_lines(lines).select(*SENTIMENT_COLUMNS, raw, "reason").distinct()
+
+
 def rejected_score_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct malformed line, with the first check it fails and the raw line."""
     return (

@@ -7,11 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.operators import decode, reports, score_lines
+from feedpulse.operators import reports
 from feedpulse.operators.rules import Rule, keyword_columns
-from feedpulse.plans.loads import sentiment_frame, team_rules, tweets_frame
+from feedpulse.plans.loads import load_tweet_sentiment, load_tweets, sentiment_frame, team_rules, tweets_frame
 from feedpulse.session import new_run_dir
-from feedpulse.sources import read_feed, read_score_lines
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -53,37 +52,14 @@ def cluster_tables_by_id(spark: SparkSession, data_dir: str, buckets: int | None
     return reports.tweet_scores(tweets, scores)
 
 
-def store_tables(spark: SparkSession, data_dir: str, run: str, rules: list[Rule]) -> dict[str, str]:
-    """Load both feeds and write tweets, tweet_sentiment and the two quarantines under ``run``.
-
-    Each input is decoded once: valid and rejected rows come from the same decoded records.
-    """
-    records = read_feed(spark, data_dir)
-    lines = read_score_lines(spark, data_dir)
-    paths = {
-        "tweets": f"{run}/tweets",
-        "tweet_sentiment": f"{run}/tweet_sentiment",
-        "rejected_records": f"{run}/rejected_records",
-        "rejected_score_lines": f"{run}/rejected_score_lines",
-    }
-    decode.load_tweets(records, rules).write.mode("overwrite").parquet(paths["tweets"])
-    decode.rejected_records(records).write.mode("overwrite").parquet(paths["rejected_records"])
-    score_lines.load_tweet_sentiment(lines).write.mode("overwrite").parquet(paths["tweet_sentiment"])
-    score_lines.rejected_score_lines(lines).write.mode("overwrite").parquet(paths["rejected_score_lines"])
-    return paths
-
-
 def feed_to_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole batch flow: load the tweets and sentiment tables (with quarantines) into a
     fresh folder, then report the sentiment histogram from the stored tables.
 
     A rerun writes a new folder, so running twice gives the same tables and rows.
     """
-    rules = team_rules(spark, data_dir)
-    paths = store_tables(spark, data_dir, new_run_dir(spark, "feed_to_histogram"), rules)
-    tweets = spark.read.parquet(paths["tweets"])
-    scores = spark.read.parquet(paths["tweet_sentiment"])
-    return reports.sentiment_histogram(tweets, scores, keyword_columns(rules))
+    tweets, scores = load_tweets(spark, data_dir), load_tweet_sentiment(spark, data_dir)
+    return reports.sentiment_histogram(tweets, scores, keyword_columns(team_rules(spark, data_dir)))
 
 
 VIEW_NAMES = [
@@ -99,11 +75,11 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def view_statements(tweets_path: str, sentiment_path: str, rules: list[Rule]) -> dict[str, str]:
-    """SQL that defines the five report views over stored tables at the given paths.
+def view_statements(tweets: str, sentiment: str, rules: list[Rule]) -> dict[str, str]:
+    """SQL that defines the five report views over two tables, views or subqueries.
 
-    The views read ``parquet.`path``` directly, so every query lists the folders again and
-    sees rows appended since the views were created.
+    A subquery that reads ``parquet.`path``` lists the folder again in every query, so the views
+    see rows appended since they were created.
     """
     minute = "timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), 60))"
     bucket = "CAST(CAST(try_cast(compound AS DECIMAL(10,4)) * 10 AS BIGINT) AS DOUBLE) / 10"
@@ -115,8 +91,8 @@ def view_statements(tweets_path: str, sentiment_path: str, rules: list[Rule]) ->
         "tweet_scores": f"""
 SELECT t.id, t.tweet, t.text, t.retweet_count, t.ts, t.team,
        s.compound, s.positive, s.negative, s.neutral
-FROM parquet.`{tweets_path}` AS t
-JOIN parquet.`{sentiment_path}` AS s ON t.id = s.id""",
+FROM {tweets} AS t
+JOIN {sentiment} AS s ON t.id = s.id""",
         "tweets_per_team": """
 SELECT format_number(COUNT(*), 0) AS tweet_scores, team
 FROM tweet_scores GROUP BY team""",
@@ -135,19 +111,19 @@ FROM tweet_scores GROUP BY 1 ORDER BY 1""",
     }
 
 
-def register_report_views(spark: SparkSession, tweets_path: str, sentiment_path: str, rules: list[Rule]) -> list[str]:
+def register_report_views(spark: SparkSession, tweets: str, sentiment: str, rules: list[Rule]) -> list[str]:
     """Create or replace the five report views as temporary views of this session."""
-    for name, body in view_statements(tweets_path, sentiment_path, rules).items():
+    for name, body in view_statements(tweets, sentiment, rules).items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {body}")
     return list(VIEW_NAMES)
 
 
 def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the tables, register the five report views over them, and return how many rows
-    each view gives when queried."""
-    rules = team_rules(spark, data_dir)
-    paths = store_tables(spark, data_dir, new_run_dir(spark, "report_views"), rules)
-    names = register_report_views(spark, paths["tweets"], paths["tweet_sentiment"], rules)
+    """Store the tables, register them as ``tweets`` and ``tweet_sentiment`` and the five report
+    views over them, and return how many rows each view gives when queried."""
+    load_tweets(spark, data_dir).createOrReplaceTempView("tweets")
+    load_tweet_sentiment(spark, data_dir).createOrReplaceTempView("tweet_sentiment")
+    names = register_report_views(spark, "tweets", "tweet_sentiment", team_rules(spark, data_dir))
     counts = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("view_name"), "row_count") for name in names]
     out = counts[0]
     for c in counts[1:]:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from feedpulse import presets
 from feedpulse.operators import decode, score_lines
 from feedpulse.operators.rules import Rule, load_rules
+from feedpulse.session import new_run_dir
 from feedpulse.sources import read_feed, read_score_lines, read_tag_rules
 
 # Columns the counting reports read from tweets rows and score rows; nothing else reaches
@@ -57,14 +58,25 @@ def sentiment_frame(
     return score_lines.load_tweet_sentiment(read_score_lines(spark, data_dir), keep, columns)
 
 
-def load_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the topic records into typed tweets rows.
+def store_load(rows: DataFrame, path: str) -> DataFrame:
+    """Append the valid and the rejected rows of a load to the table at ``path`` in one pass, so that
+    the input is parsed once, and return the stored table. It is partitioned by ``reason``: valid
+    rows have none, and reading them doesn't touch the quarantine."""
+    rows.write.mode("append").partitionBy("reason").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def load_tweets(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load the topic records into a table of typed tweets rows, with its quarantine.
 
     One row per valid distinct record (copies of a record count once; repeated post ids stay):
     id, ts (arrival cut to the second), the JSON payload, its text, retweet count and creation
-    time, and the team and location of the first matching keyword rule.
+    time, and the team and location of the first matching keyword rule. Rows are appended to the
+    table at ``path`` (default: a new one below the work folder); returns its valid rows.
     """
-    return tweets_frame(spark, data_dir)
+    rows = decode.all_rows(read_feed(spark, data_dir), team_rules(spark, data_dir))
+    table = store_load(rows, path or new_run_dir(spark, "tweets"))
+    return table.where("reason IS NULL").select(*decode.TWEET_COLUMNS)
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +84,11 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.rejected_records(read_feed(spark, data_dir))
 
 
-def load_tweet_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse scorer output lines into typed score rows, one per valid distinct line."""
-    return sentiment_frame(spark, data_dir)
+def load_tweet_sentiment(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Load scorer output lines into a table of typed score rows, one per valid distinct line, with
+    its quarantine. ``path`` and the result are as for ``load_tweets``."""
+    table = store_load(score_lines.all_rows(read_score_lines(spark, data_dir)), path or new_run_dir(spark, "tweet_sentiment"))
+    return table.where("reason IS NULL").select(*score_lines.SENTIMENT_COLUMNS)
 
 
 def rejected_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,12 +186,13 @@ def start_scoring(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Score every valid distinct record's text with the lexicon job, one micro-batch at a
-    time, into ``<out_dir>/scores`` (idempotent per micro-batch)."""
+    time, into ``<out_dir>/tweet_sentiment`` (idempotent per micro-batch), where the report views
+    find them as they find an external scorer's."""
     keys = [*decode.RECORD_KEY, "id"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         texts = batch.filter(F.col("reason").isNull() & F.col("text").isNotNull()).select(*keys, "text")
         scores = sentiment.score_texts(texts, keys, "text", table)
-        storage.write_microbatch(scores, f"{out_dir}/scores", batch_id)
+        storage.write_microbatch(scores, f"{out_dir}/tweet_sentiment", batch_id)
 
     return _start(decoded_records(source, rules), sink, checkpoint, name, trigger)

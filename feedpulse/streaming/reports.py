@@ -165,8 +165,8 @@ def run_live_views(
     """Run the tweets and sentiment loads as two independent streams (own checkpoints, own
     pace) while the report views are queried repeatedly, then let both finish.
 
-    The views read the loads' folders at every query, so each answer covers exactly the rows
-    both loads have committed so far. Returns the final time-series view and the row counts
+    The views read the loads' folders at every query, so each answer covers exactly the
+    micro-batches that both loads have written in full. Returns the final time-series view and the row counts
     seen by the polls.
     """
     trigger = {"processingTime": "1 second"}
@@ -183,7 +183,7 @@ def run_live_views(
             if time.monotonic() > deadline:
                 raise TimeoutError(f"a load has committed nothing within {timeout_seconds} seconds")
             time.sleep(interval_seconds)
-        register_report_views(spark, f"{out_dir}/tweets", f"{out_dir}/tweet_sentiment", rules)
+        register_report_views(spark, storage.complete_rows(f"{out_dir}/tweets"), storage.complete_rows(f"{out_dir}/tweet_sentiment"), rules)
         for _ in range(polls):
             seen.append(spark.table("tweets_per_sentiment_per_team_timeseries").count())
             time.sleep(interval_seconds)

@@ -4,7 +4,8 @@ Two layouts, both safe when a micro-batch runs again after a failure (Spark's ``
 is at-least-once):
 
 * append tables: micro-batch ``N`` owns the folder ``microbatch=N`` and overwrites it, so a
-  replay replaces its own earlier output instead of adding to it;
+  replay replaces its own earlier output instead of adding to it. The log ``_complete`` lists the
+  micro-batches that are written in full, and readers see only those;
 * versioned tables (keyed tables and running results): micro-batch ``N`` writes the complete
   table as ``version=N``, computed from the latest version before ``N``, and then records
   ``N`` in the commit log ``_commits``. Readers use the newest committed version; a replay
@@ -26,13 +27,24 @@ def _is_missing(error: AnalysisException) -> bool:
 
 
 def write_microbatch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write or replace a micro-batch; until all of it is there, readers see none of it."""
+    entry = df.sparkSession.createDataFrame([(batch_id,)], "microbatch int")
+    log = f"{path}/_complete/batch={batch_id}"
+    entry.limit(0).write.mode("overwrite").parquet(log)
     df.write.mode("overwrite").parquet(f"{path}/microbatch={batch_id}")
+    entry.write.mode("overwrite").parquet(log)
+
+
+def complete_rows(path: str) -> str:
+    """A SQL subquery for the rows of an append table as they are whenever a query runs."""
+    return f"(SELECT * FROM parquet.`{path}` WHERE microbatch IN (SELECT microbatch FROM parquet.`{path}/_complete`))"
 
 
 def read_appended(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All micro-batches of an append table with ``schema`` (empty before the first one)."""
+    """All complete micro-batches of an append table with ``schema`` (empty before the first one)."""
     try:
         table = spark.read.parquet(path)
+        table = table.join(spark.read.parquet(f"{path}/_complete"), "microbatch", "left_semi")
     except AnalysisException as error:
         if not _is_missing(error):
             raise

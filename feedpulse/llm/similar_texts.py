@@ -73,14 +73,14 @@ def similar_texts(
 def _links(texts: DataFrame, sets: DataFrame, rows: DataFrame, n: int, order, percent: int) -> DataFrame:
     """Links ``(a, b)`` between different sets that connect all sets which similarity connects."""
     # Dealt out once: the aggregation and the join both read this shuffle.
-    heads = sets.select("row", F.explode("head").alias("gram")).repartition("gram")
+    heads = sets.select("row", F.posexplode("head").alias("position", "gram")).repartition("gram")
     leaders = heads.groupBy("gram").agg(F.min("row").alias("leader"), F.max("row").alias("last")).where("leader < last")
     met = heads.join(leaders.select("gram", "leader"), "gram")
     names = rows.select("row", "set", "n_shingles")
     met = stored(
         met.join(names, "row")
         .join(names.select(F.col("row").alias("leader"), F.col("set").alias("lead"), F.col("n_shingles").alias("n_lead")), "leader")
-        .select("gram", "set", "lead", "n_shingles", "n_lead").distinct(),
+        .select("gram", "position", "set", "lead", "n_shingles", "n_lead").distinct(),
         "similar_texts",
     )
     likely = met.where("set != lead").groupBy(F.col("lead").alias("a"), F.col("set").alias("b"), "n_lead", "n_shingles")
@@ -90,21 +90,39 @@ def _links(texts: DataFrame, sets: DataFrame, rows: DataFrame, n: int, order, pe
     found = stored(_verified(pairs, texts, rows, n, order, percent), "similar_texts")
 
     groups = components(found).withColumnRenamed("node", "set")
-    apart = met.join(groups, "set", "left").select("gram", "set", "n_shingles", F.coalesce("component", "set").alias("component"))
-    split = apart.groupBy("gram").agg(F.min("component").alias("one"), F.max("component").alias("other"))
-    apart = apart.join(split.where("one != other").select("gram"), "gram")
-    other = apart.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("set", "n_shingles", "component")])
-    near = (F.col("n_shingles") * 100 >= F.col("n_shingles_b") * percent) & (F.col("n_shingles_b") * 100 >= F.col("n_shingles") * percent)
+    apart = met.join(groups, "set", "left").select("gram", "position", "set", "n_shingles", F.coalesce("component", "set").alias("component"))
+    split = apart.groupBy("gram", "component").count().groupBy("gram").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts"))
+    apart = apart.join(split.where("parts > 1").select("gram", "main"), "gram").withColumn("main", F.col("component") == F.col("main"))
     rest = (
-        apart.join(other, "gram").where((F.col("component") < F.col("component_b")) & near)
-        .groupBy(F.col("set").alias("a"), F.col("set_b").alias("b"), "n_shingles", "n_shingles_b").count()
-        .where(_enough_shared("n_shingles", "n_shingles_b", percent))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        _first_meetings(apart, percent)
         .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
     return found.unionByName(_verified(stored(rest, "similar_texts"), texts, rows, n, order, percent))
 
 
+def _first_meetings(apart: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of sets of different components that may be similar, given where in each
+    set the n-grams of its head stand, and whether it is of the main component of the n-gram.
+
+    Before the first n-gram that two sets share, neither has one that counts, so what follows in
+    each must still hold as many as similarity needs. For the smaller set, that n-gram lies in a part
+    of the head that is set by its own size, so only this part enters the join: a passage that is
+    common to many texts, but too short to make them similar, stands behind it. Sets of the main
+    component meet only those of others, so that a large group isn't joined with itself."""
+    own = F.ceil(F.col("n_shingles") * 2 * percent / (100 + percent) - 1e-6)
+    smaller = apart.where(F.col("position") + own <= F.col("n_shingles")).withColumnRenamed("main", "of_main")
+    meets = F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(True), F.lit(False)))
+    larger = apart.select("gram", F.explode(meets).alias("of_main"), *[F.col(c).alias(f"{c}_b") for c in ("position", "set", "n_shingles", "component")])
+    needed = F.ceil((F.col("n_shingles") + F.col("n_shingles_b")) * percent / (100 + percent) - 1e-6)
+    return (
+        smaller.join(larger, ["gram", "of_main"])
+        .where(F.struct("n_shingles", "set") < F.struct("n_shingles_b", "set_b"))
+        .where(F.col("component") != F.col("component_b"))
+        .where((F.col("position") + needed <= F.col("n_shingles")) & (F.col("position_b") + needed <= F.col("n_shingles_b")))
+        .select(F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")).distinct()
+    )
+
+
 def _enough_shared(size: str, other: str, percent: int) -> Column:
     """Whether two sets that share ``count`` n-grams of their heads may be similar.
 

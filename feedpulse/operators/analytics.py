@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.functions.parsing import json_string
 from feedpulse.functions.time import cut_to_minute, epoch_ntz
 from feedpulse.operators.decode import DOC_ROOT, decode_feed
 from feedpulse.operators.reports import joined_counts
@@ -23,6 +24,31 @@ def author_id(doc: Column) -> Column:
     return json_integer(doc, f"{DOC_ROOT}.user.id")
 
 
+def hashtags(doc: Column) -> Column:
+    """The hashtags of a post in lower case: the non-empty strings at key ``text`` of the entries of
+    its payload's list ``entities.hashtags``. NULL without such a list."""
+    entries = F.try_variant_get(doc, f"{DOC_ROOT}.entities.hashtags", "array<variant>")
+    return F.filter(F.transform(entries, lambda e: F.lower(json_string(e, "$.text"))), lambda t: t != "")
+
+
+def hashtag_volume_per_team(tweets: DataFrame) -> DataFrame:
+    """Uses of each hashtag per arrival minute and team; each use within a post counts."""
+    return (
+        tweets.select(cut_to_minute(F.col("ts")).alias("ts_bucket"), "team", F.explode("hashtags").alias("hashtag"))
+        .groupBy("ts_bucket", "team", "hashtag").agg(F.count(F.lit(1)).alias("hashtag_count"))
+    )
+
+
+def score_drift_by_minute(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+    """Mean absolute difference between two scorers per arrival minute, over all pairs of a post's
+    scores. Equal scores of an id are counted before the join, so a repeated id doesn't build all pairs."""
+    own = ours.groupBy("id", cut_to_minute(F.col("ts")).alias("ts_bucket"), "compound").agg(F.count(F.lit(1)).alias("_n"))
+    other = theirs.groupBy("id", F.col("compound").alias("_other")).agg(F.count(F.lit(1)).alias("_m"))
+    pairs = F.col("_n") * F.col("_m")
+    total = F.sum(F.abs(F.col("compound") - F.col("_other")) * pairs)
+    return own.join(other, "id").groupBy("ts_bucket").agg(F.sum(pairs).alias("pairs"), (total / F.sum(pairs)).alias("mean_abs_difference"))
+
+
 def team_sentiment_totals(tweets: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Per team over joined rows: volume, summed compound, and positive and negative row counts.
 

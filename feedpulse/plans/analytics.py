@@ -121,6 +121,12 @@ def author_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.author_volume(_with_author(spark, data_dir, ["id", "ts", "author_id"]))
 
 
+def hashtag_volume_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uses of each hashtag per arrival minute and team, for trend panels."""
+    tags = {"hashtags": analytics.hashtags(F.col("doc"))}
+    return analytics.hashtag_volume_per_team(tweets_frame(spark, data_dir, extra=tags, columns=["ts", "team", "hashtags"]))
+
+
 def approx_distinct_authors_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct authors per team (HyperLogLog++, 1% relative standard deviation)."""
     return analytics.approx_distinct_authors_per_team(_with_author(spark, data_dir, ["team", "author_id"]))

@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.operators import latest, sentiment
+from feedpulse.operators import analytics, latest, sentiment
 from feedpulse.operators.score_lines import LINE_KEY
 from feedpulse.plans.analytics import DELIVERY_ORDER, latest_scores
-from feedpulse.plans.loads import sentiment_frame, tweets_frame
+from feedpulse.plans.loads import SCORE_COMPOUND_COLUMNS, sentiment_frame, tweets_frame
 from feedpulse.session import new_run_dir
 from feedpulse.operators.transform import PYTHON_DECODE_SCHEMA, apply_transform, decode_in_python
 from feedpulse.sources import read_documents, read_feed, read_lexicon, read_modifiers
@@ -71,6 +71,14 @@ def compare_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_drift_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival minute, how far our compound lies from the external scorer's on average."""
+    posts = tweets_frame(spark, data_dir, columns=["id", "text", "ts"], with_record_key=True).where("text is not null")
+    keys = [c for c in posts.columns if c != "text"]
+    ours = sentiment.score_texts(posts, keys, "text", lexicon_table(spark, data_dir))
+    return analytics.score_drift_by_minute(ours, sentiment_frame(spark, data_dir, columns=SCORE_COMPOUND_COLUMNS))
+
+
 def score_line(df: DataFrame) -> DataFrame:
     """``batch_id``, ``line_no`` and the scorer's line: id and the four scores joined by TABs.
 

@@ -36,8 +36,8 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of each group of documents with similar word sequences, keep that with the smallest id."""
     groups = similar_texts.similar_texts(docs, percent=80, n=5)
-    first = groups.where(F.col("doc.id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(F.min("doc").alias("doc"))
-    return docs.withColumn("__doc", identity("doc_id", "text")).join(first.select(F.col("doc").alias("__doc")), "__doc", "left_semi").select(docs.columns)
+    first = groups.where(F.col("doc") == F.col("first")).select(F.col("doc").alias("__doc"))
+    return docs.withColumn("__doc", identity("doc_id", "text")).join(first, "__doc", "left_semi").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

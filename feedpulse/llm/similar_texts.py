@@ -42,13 +42,15 @@ is its leader. The bits below number the rows of up to four million partitions."
 def similar_texts(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80, n: int = 5
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc`` (its identity), ``n_shingles`` and ``component_id``.
+    """One row per row of ``docs``: ``doc`` (its identity), ``n_shingles``, ``component_id`` and
+    ``first``, the identity of the smallest document of its component.
 
     Texts link when 100 times the size of the intersection of their sets is at least ``percent``
     times that of the union; ``component_id`` is the smallest id reachable by links. Words are
     runs of non-space characters with A-Z in lower case. A text with fewer than ``n`` words has
     the whole sequence as its only n-gram. Null, empty and blank texts have none and link with
-    nothing, not even each other. A null id counts as smaller than any other.
+    nothing, not even each other. A null id counts as smaller than any other. Components whose
+    smallest documents share an id have the same ``component_id``, but not the same ``first``.
     """
     texts = docs.select(identity(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
     order = _frequencies(texts, n)
@@ -67,7 +69,7 @@ def similar_texts(
     groups = components(links).withColumnRenamed("node", "set")
     rows = rows.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
     smallest = rows.groupBy("component").agg(F.min("doc").alias("least"))
-    return rows.join(smallest, "component").select("doc", "n_shingles", F.col("least.id").alias("component_id"))
+    return rows.join(smallest, "component").select("doc", "n_shingles", F.col("least.id").alias("component_id"), F.col("least").alias("first"))
 
 
 def _links(texts: DataFrame, sets: DataFrame, rows: DataFrame, n: int, order, percent: int) -> DataFrame:

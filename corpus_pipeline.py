@@ -34,10 +34,13 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of documents with similar word sequences, keep that with the smallest id."""
+    """Of each group of documents with similar word sequences, keep that with the smallest id.
+
+    A document that is listed more than once stays once."""
     groups = similar_texts.similar_texts(docs, percent=80, n=5)
     first = groups.where(F.col("doc") == F.col("first")).select(F.col("doc").alias("__doc"))
-    return docs.withColumn("__doc", identity("doc_id", "text")).join(first, "__doc", "left_semi").select(docs.columns)
+    kept = docs.withColumn("__doc", identity("doc_id", "text")).join(first, "__doc", "left_semi")
+    return kept.dropDuplicates(["__doc"]).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -17,3 +17,9 @@ def test_different_texts_stay_when_ids_are_null_or_shared(spark):
     rows = [(None, words("a", 40)), (None, words("b", 40)), (7, words("c", 40)), (7, words("d", 40)), (8, words("d", 41))]
     kept = corpus_pipeline.keep_one_of_similar(spark, documents(spark, rows), "").collect()
     assert sorted((str(r.doc_id), r.text) for r in kept) == sorted((str(i), t) for i, t in rows[:4])
+
+
+def test_rows_listed_more_than_once_stay_once(spark):
+    rows = [(1, words("a", 40)), (1, words("a", 40)), (None, words("b", 40)), (None, words("b", 40)), (2, "")]
+    kept = corpus_pipeline.keep_one_of_similar(spark, documents(spark, rows), "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in kept) == [("1", rows[0][1]), ("2", ""), ("None", rows[2][1])]

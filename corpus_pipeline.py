@@ -18,6 +18,9 @@ from feedpulse.session import stored, table_path
 LEAST_SHARE = 0.5
 """A document goes if no language has at least this share of its words."""
 
+PASSAGE_WORDS = 51
+"""Repeated passages go from this many words on, however short the words are."""
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Label every document with its language, and drop those without text in any one language.
@@ -44,10 +47,10 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that also stand elsewhere, and drop documents left blank.
+    """Cut passages of over 50 words that also stand elsewhere, and drop documents left blank.
 
     A character of which a cut leaves only some bytes goes too."""
-    cut = passages.drop_repeated_passages(docs, width=400)
+    cut = passages.drop_repeated_passages(docs, width=2 * PASSAGE_WORDS - 1, least_words=PASSAGE_WORDS)
     whole = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
     return _with_text(cut.withColumn("text", whole), docs)
 

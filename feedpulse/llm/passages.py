@@ -37,9 +37,13 @@ ANCHOR_BYTES = 64
 SHARD = 4096
 """Most distinct surroundings of one anchor that are sorted in one task."""
 
+LONG = 400
+"""A repeated run of this many bytes is long, however few words it has."""
+
 
 def drop_repeated_passages(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 400
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 400,
+    least_words: int = 0,
 ) -> DataFrame:
     """Every row of ``docs`` with two more columns: ``kept`` (binary), the bytes of the text
     that no repeated string of ``width`` bytes covers, and ``removed``, an array of the maximal
@@ -48,6 +52,10 @@ def drop_repeated_passages(
     Strings are judged on the input and never reach over the end of a document. A null text
     counts as empty. Equal rows are one document listed twice and don't repeat each other; a
     text that stands under two ids does. Input columns named ``kept`` or ``removed`` are replaced.
+
+    With ``least_words``, removed runs that hold fewer whole words stay, unless they have ``LONG``
+    bytes, as text without spaces may. A passage of n words has at least 2n - 1 bytes, so with this
+    ``width`` none of that many words is missed. Repeated strings that touch count as one run.
     """
     if width <= ANCHOR_BYTES:
         raise ValueError(f"width must be over {ANCHOR_BYTES} bytes")
@@ -55,6 +63,8 @@ def drop_repeated_passages(
     doc, data = identity(id_column, text_column), F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
     runs = _merged(_repeated_runs(docs.select(doc.alias("doc"), data.alias("data")), width))
     removed = F.coalesce("removed", F.array().cast("array<struct<start:int,stop:int>>"))
+    if least_words:
+        removed = F.filter(removed, lambda r: (r["stop"] - r["start"] >= LONG) | (_whole_words(data, r) >= least_words))
     return (
         docs.withColumn("__doc", doc)
         .join(runs.withColumnRenamed("doc", "__doc"), "__doc", "left")
@@ -64,6 +74,13 @@ def drop_repeated_passages(
     )
 
 
+def _whole_words(data: Column, run: Column) -> Column:
+    """The number of words that lie in a run as a whole, judged with the byte on either side."""
+    padded = F.concat(F.lit(b" "), data, F.lit(b" "))
+    around = F.substring(padded, run["start"] + 1, run["stop"] - run["start"] + 2)
+    return F.size(F.split(around.cast("string"), r"[\x20\x09-\x0D]+", -1)) - 2
+
+
 def _without_runs(data: Column, removed: Column) -> Column:
     """The bytes between the removed runs. Spark joins strings without looking at their bytes."""
     starts = F.concat(F.array(F.lit(0)), F.transform(removed, lambda r: r["stop"]))

@@ -23,3 +23,13 @@ def test_rows_listed_more_than_once_stay_once(spark):
     rows = [(1, words("a", 40)), (1, words("a", 40)), (None, words("b", 40)), (None, words("b", 40)), (2, "")]
     kept = corpus_pipeline.keep_one_of_similar(spark, documents(spark, rows), "").collect()
     assert sorted((str(r.doc_id), r.text) for r in kept) == [("1", rows[0][1]), ("2", ""), ("None", rows[2][1])]
+
+
+def test_passages_of_over_50_words_go_however_short(spark):
+    letters = lambda first, count: " ".join(chr(first + i) for i in range(count))
+    long, short = letters(0x4E00, 51), letters(0x5E00, 50)
+    tiny = " ".join("abcdefghijklmnopqrstuvwxyz"[i * i % 26] for i in range(51))
+    rows = [(i, f"{words(f'p{i}', 9)}x {text} y{words(f'q{i}', 9)}") for i, text in enumerate([long, long, short, short, tiny, tiny])]
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, documents(spark, rows), "").collect()}
+    assert [text in left[i] for i, text in enumerate([long, long, short, short, tiny, tiny])] == [False, False, True, True, False, False]
+    assert all(left[i] == rows[i][1] for i in (2, 3))

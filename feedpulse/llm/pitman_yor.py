@@ -1,16 +1,18 @@
 """A hierarchical Pitman-Yor language model: learned from some documents, scoring others.
 
-The most frequent words are contexts, each with a restaurant of its own for the word that follows.
-They share one parent restaurant, which also seats the words after all other words, and whose own
-parent spreads its mass evenly over the vocabulary and one unknown word. Customers are words of
-the corpus; every table of a context sends one customer to the parent.
-
-Given the totals of all restaurants, the tables of different words are independent. So a sweep of
-the sampler seats every word anew in parallel, and only the totals travel between sweeps: two
-numbers per restaurant. Probabilities are averages over the last samples.
-
-Words are counted and looked up by 59-bit hashes. Tasks hold the model of the ``FREQUENT`` most
-frequent words, which make up most of any text; all others are joined to the words of the texts.
+Every word is a context, with a restaurant of its own for the word that follows. All share one
+parent restaurant, which also seats the first words of texts, and whose own parent spreads its
+mass evenly over the vocabulary and one unknown word. Customers are words of the corpus; every
+table of a context sends one customer to the parent.
+
+Pairs of context and word are rows of a table, and so are the totals of the restaurants, so the
+model grows with the corpus and not with the memory of a task. Given the totals of the sweep
+before, the tables of different pairs are independent: a sweep joins the totals to the pairs and
+seats every pair anew. A pair that occurs once has one table in any case and takes no part.
+Probabilities are averages over the last samples.
+
+Words are counted and looked up by 64-bit hashes. Tasks hold the scores of up to ``FREQUENT`` of
+the most frequent pairs, so that no pair is joined very often; all others are joined to the texts.
 """
 
 from __future__ import annotations
@@ -24,130 +26,143 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedpulse.llm.buffers import LOWER, Chunk, prefix_sums, span_hashes, text_chunks, words
+from feedpulse.llm.buffers import LOWER, Chunk, mix, prefix_sums, span_hashes, text_chunks, words
 from feedpulse.session import stored
 
-CONTEXTS = 31
-FREQUENT = 1 << 16
+FREQUENT = 1 << 20
 SWEEPS, SAMPLES = 4, 4
 STRENGTH = 1.0
 
-_CONTEXT = np.uint64(31)
 _END = np.uint64(0x5DEECE66D << 5)
 """The token after the last word of a text."""
-
-
-class Totals(NamedTuple):
-    """Customers and tables by restaurant, the parent's at 0, and the discounts of both levels."""
-
-    customers: np.ndarray
-    tables: np.ndarray
-    discounts: tuple[float, float]
-    vocabulary: int
-
-    def new_table(self, level: int) -> np.ndarray:
-        """The weight of a new table in every restaurant of a level."""
-        return STRENGTH + self.discounts[level] * self.tables
+_START = np.uint64(0)
+"""Stands for the context of a text's first token, which has none."""
 
 
 class Model(NamedTuple):
-    table: DataFrame
-    """For each word its count, its probability ``p`` without context, and ``seen``: what contexts
-    in which it occurs add to their share of ``p``."""
-    contexts: np.ndarray
-    shares: np.ndarray
-    """What part of ``p`` each restaurant passes on, so that its probabilities sum to one."""
+    words: DataFrame
+    """For each word its count ``n``, its probability ``p`` without context, and as a context its
+    ``share``: what part of ``p`` its restaurant passes on, so that its probabilities sum to one."""
+    pairs: DataFrame
+    """For each pair of ``context`` and ``word`` its count ``n``, the ``score`` (log10 of the
+    probability of the word in this context), and the count ``n_word`` of the word."""
     unseen: float
     """The probability of a word that was not learned."""
     tokens: int
     vocabulary: int
 
 
-def _tokens(chunk: Chunk, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts, each with the number of its context in the low bits, and where the
-    texts end."""
+def _tokens(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens of all texts, the context of each, and where the texts end."""
     own = words(chunk)
-    hashes = span_hashes(prefix_sums(LOWER[chunk.data]), own.starts, own.ends) & ~_CONTEXT
+    hashes = span_hashes(prefix_sums(LOWER[chunk.data]), own.starts, own.ends)
     hashes = np.insert(hashes, own.last, _END)
     stops = own.last + np.arange(1, len(own.last) + 1)
-    if len(contexts):
-        at = np.minimum(np.searchsorted(contexts, hashes), len(contexts) - 1)
-        number = np.where(contexts[at] == hashes, at + 1, 0).astype(np.uint64)
-        number[stops - 1] = 0  # the next text begins without a context
-        hashes[1:] |= number[:-1]
-    return hashes, stops
+    contexts = np.concatenate([[_START], hashes[:-1]])
+    contexts[stops[:-1]] = _START
+    return hashes, contexts, stops
 
 
-def _counted(texts: DataFrame, contexts: np.ndarray, most: int | None = None) -> DataFrame:
-    """Counts of tokens with their contexts, combined within each task; only the ``most`` frequent
-    of a task if given."""
+def _pair_keys(contexts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return mix(contexts + np.uint64(1)) * np.uint64(3) + hashes
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-
-        def combined() -> tuple[np.ndarray, np.ndarray]:
-            key, count = np.concatenate(keys), np.concatenate(counts)
-            order = np.argsort(key)
-            key, count = key[order], count[order]
-            first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else order
-            return key[first], np.add.reduceat(count, first) if len(key) else count
-
-        def rows() -> pa.RecordBatch:
-            key, count = combined()
-            if most:
-                top = np.argsort(-count)[:most]
-                key, count = key[top], count[top]
-            columns = [(key & ~_CONTEXT).view(np.int64), (key & _CONTEXT).astype(np.int32), count]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "context", "n"])
 
+def _counted(texts: DataFrame) -> DataFrame:
+    """Counts of pairs of context and word, combined within each task as far as memory allows."""
+
+    def combined(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+        key, context, word, n = map(np.concatenate, zip(*parts))
+        order = np.argsort(key)
+        key = key[order]
+        first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+        return [key[first], context[order[first]], word[order[first]], np.add.reduceat(n[order], first)]
+
+    def rows(part: list[np.ndarray]) -> pa.RecordBatch:
+        columns = [part[1].view(np.int64), part[2].view(np.int64), part[3]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["context", "word", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[list[np.ndarray]] = []
         for batch in batches:
             for chunk in text_chunks(batch.column("text")):
-                key, n = np.unique(_tokens(chunk, contexts)[0], return_counts=True)
-                keys.append(key)
-                counts.append(n)
-                if sum(map(len, keys)) > 3_000_000:
-                    key, n = combined()
-                    keys, counts = [key], [n]
-                    if len(key) > 1_500_000 and not most:
-                        yield rows()
-                        keys, counts = [key[:0]], [n[:0]]
-        yield rows()
+                hashes, contexts, _ = _tokens(chunk)
+                key, at, n = np.unique(_pair_keys(contexts, hashes), return_index=True, return_counts=True)
+                parts.append([key, contexts[at], hashes[at], n])
+                if sum(len(p[0]) for p in parts) > 3_000_000:
+                    parts = [combined(parts)]
+                    if len(parts[0][0]) > 1_500_000:
+                        yield rows(parts.pop())
+        if parts:
+            yield rows(combined(parts))
 
-    return texts.mapInArrow(count, "word long, context int, n long")
+    return texts.mapInArrow(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
+
+
+def _discount(once: int, twice: int) -> float:
+    return min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
 
 
 def learn(docs: DataFrame, text_column: str = "text") -> Model:
     """Learn from all rows. Null texts are empty; each text ends with a token of its own."""
-    texts = docs.select(F.col(text_column).alias("text"))
-    top = _counted(texts, np.zeros(0, np.uint64), most=1000).where(F.col("word") != int(_END)).groupBy("word").agg(F.sum("n").alias("n"))
-    found = top.orderBy(F.desc("n"), "word").limit(CONTEXTS).collect()
-    contexts = np.sort(np.array([r.word for r in found], dtype=np.int64).view(np.uint64))
-
-    counts = _counted(texts, contexts).repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n"))
-    pairs = F.sort_array(F.collect_list(F.struct("context", "n")))
-    table = stored(counts.groupBy("word").agg(F.sum("n").alias("n"), pairs.alias("pairs")), "language_model")
-    times = lambda n: [F.count_if(F.col("n") == n), F.sum(F.size(F.filter("pairs", lambda p: (p["context"] > 0) & (p["n"] == n))))]
-    row = table.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), *times(1), *times(2)).first()
-    once, twice = row[2:4], row[4:6]
-    discounts = tuple(min(max((a or 0) / max((a or 0) + 2 * (b or 0), 1), 0.05), 0.95) for a, b in zip(once, twice))
-
-    zero = np.zeros(CONTEXTS + 1)
-    totals = Totals(zero, zero, discounts, row[0])
-    for sweep in range(SWEEPS):
-        sums = table.select("word", "pairs").mapInArrow(_totals(totals, sweep), "restaurant int, customers long, tables long")
-        customers, tables = zero.copy(), zero.copy()
-        for r in sums.groupBy("restaurant").agg(F.sum("customers").alias("c"), F.sum("tables").alias("t")).collect():
-            customers[r.restaurant], tables[r.restaurant] = r.c, r.t
-        totals = Totals(customers, tables, discounts, row[0])
-    model = table.select("word", "n", "pairs").mapInArrow(_predictive(totals), "word long, n long, p double, seen array<struct<context:int,more:double>>")
-    model = stored(model, "language_model")
-    unseen = totals.new_table(0)[0] / (row[0] + 1) / (STRENGTH + totals.customers[0])
-    whole = (model.agg(F.sum("p")).first()[0] or 0.0) + unseen  # samples differ a little from the totals
-    shares = np.ones(CONTEXTS + 1)
-    taken = model.select(F.explode("seen").alias("s")).groupBy("s.context").agg(F.sum("s.more").alias("more"))
-    for r in taken.collect():
-        shares[r.context] -= r.more
-    return Model(model.withColumn("p", F.col("p") / float(whole)), contexts, shares, float(unseen / whole), row[1], row[0])
+    pairs = stored(_counted(docs.select(F.col(text_column).alias("text"))), "language_model")
+    first, n = F.col("context") == int(_START), F.col("n")
+    # What doesn't change between sweeps: first words sit in the parent at once, single pairs have one table.
+    arrivals = pairs.groupBy("word").agg(
+        F.sum("n").alias("n"), F.sum(F.when(first, n).when(n == 1, 1).otherwise(0)).alias("direct"),
+        F.sum(F.when(first, n).otherwise(1)).cast("double").alias("arrived"),
+    )
+    restaurants = pairs.where(~first).groupBy(F.col("context").alias("word")).agg(
+        F.sum("n").alias("customers"), F.count_if(n == 1).alias("single"), F.count("*").cast("double").alias("tables")
+    )
+    fixed = stored(arrivals.join(restaurants, "word", "left").fillna(0).withColumn("root", F.lit(1.0)), "language_model")
+    seen = pairs.where(~first).agg(F.count_if(n == 1), F.count_if(n == 2)).first()
+    row = fixed.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(n == 1), F.count_if(n == 2)).first()
+    vocabulary, upper, lower = row[0], _discount(*row[2:]), _discount(*seen)
+
+    def with_chances(state: DataFrame) -> tuple[DataFrame, float]:
+        """The words with ``p``, and the weight of a new table in the parent for each word."""
+        arrived, root = (x or 0.0 for x in state.agg(F.sum("arrived"), F.sum("root")).first())
+        new = (STRENGTH + upper * root) / (vocabulary + 1)
+        return state.withColumn("p", (F.col("arrived") - upper * F.col("root") + new) / (STRENGTH + arrived)), new
+
+    state, new = with_chances(fixed)
+    for sweep in range(SWEEPS + 1):
+        samples = SAMPLES if sweep == SWEEPS else 1
+        weights = state.select(F.col("word").alias("context"), (STRENGTH + lower * F.col("tables")).alias("weight"))
+        varied = pairs.where(~first & (n > 1)).join(weights, "context").join(state.select("word", "p"), "word")
+        seated = varied.select("context", "word", "n", (F.col("weight") * F.col("p")).alias("chance")).mapInArrow(
+            _seated(lower, sweep, samples), "context long, word long, n long, tables double"
+        )
+        if sweep == SWEEPS:
+            seated = stored(seated, "language_model")
+        none = F.lit(0.0)
+        ends = F.array(
+            F.struct("word", F.col("tables").alias("sent"), none.alias("taken")),
+            F.struct(F.col("context").alias("word"), none.alias("sent"), F.col("tables").alias("taken")),
+        )
+        sums = seated.select(F.inline(ends)).groupBy("word").agg(F.sum("sent").alias("sent"), F.sum("taken").alias("taken"))
+        moved = fixed.join(sums, "word", "left").fillna(0.0, ["sent", "taken"]).select(
+            "word", "n", "direct", "customers", "single", (F.col("direct") + F.col("sent")).alias("arrived"),
+            (F.col("single") + F.col("taken")).alias("tables"),
+        )
+        schema = T.StructType([*moved.schema.fields, T.StructField("root", T.DoubleType())])
+        state, new = with_chances(stored(moved.mapInArrow(_rooted(upper, new, sweep, samples), schema), "language_model"))
+
+    share = (STRENGTH + lower * F.col("tables")) / (STRENGTH + F.col("customers"))
+    table = stored(state.select("word", "n", "p", share.alias("share"), "customers"), "language_model")
+    single = pairs.where(first | (n == 1)).withColumn("tables", F.lit(1.0))
+    contexts = table.select(F.col("word").alias("context"), "share", "customers")
+    own = F.when(first, 0.0).otherwise((n - lower * F.col("tables")) / (STRENGTH + F.col("customers")))
+    chance = own + F.when(first, 1.0).otherwise(F.col("share")) * F.col("p")
+    scored = single.unionByName(seated).join(contexts, "context", "left").join(
+        table.select("word", "p", F.col("n").alias("n_word")), "word"
+    )
+    scored = stored(scored.select("context", "word", "n", F.log10(chance).cast("float").alias("score"), "n_word"), "language_model")
+    return Model(table.drop("customers"), scored, new / (STRENGTH + _total(state, "arrived")), row[1], vocabulary)
+
+
+def _total(df: DataFrame, column: str) -> float:
+    return df.agg(F.sum(column)).first()[0] or 0.0
 
 
 def _tables(customers: np.ndarray, chance: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
@@ -164,131 +179,102 @@ def _tables(customers: np.ndarray, chance: np.ndarray, discount: float, random:
     return tables
 
 
-def _seated(batch: pa.RecordBatch, totals: Totals, seed: int):
-    """One sample for the words of a batch: the pairs of word and context, and the tables and
-    probabilities of both levels."""
-    pairs = batch.column("pairs")
-    size = np.diff(pairs.offsets.to_numpy())
-    word = np.repeat(np.arange(len(size)), size)
-    flat = pairs.flatten()
-    context, n = flat.field("context").to_numpy(), flat.field("n").to_numpy()
-    hashes = batch.column("word").to_numpy()
-    random = np.random.default_rng([seed, int(hashes[0]) & 0xFFFFFFFF])
-    below = context > 0
-    tables = np.where(below, 1, n)  # words without a context sit in the parent at once
-    weight = totals.new_table(1)
-    for last in (False, False, True):
-        arrived = np.bincount(word, weights=tables, minlength=len(size)).astype(np.int64)
-        root = _tables(arrived, np.full(len(size), totals.new_table(0)[0] / (totals.vocabulary + 1)), totals.discounts[0], random)
-        mass = arrived - totals.discounts[0] * root + totals.new_table(0)[0] / (totals.vocabulary + 1)
-        p = mass / (STRENGTH + max(totals.customers[0], arrived.sum()))
-        if last:
-            break
-        tables[below] = _tables(n[below], weight[context[below]] * p[word[below]], totals.discounts[1], random)
-    return word, context, n, tables, arrived, root, p
-
+def _seated(discount: float, seed: int, samples: int):
+    """Seat the customers of each pair; ``tables`` is the mean of the samples."""
 
-def _totals(totals: Totals, seed: int):
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        customers, tables = np.zeros(CONTEXTS + 1), np.zeros(CONTEXTS + 1)
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                _, context, n, taken, arrived, root, _ = _seated(batch, totals, seed)
-                below = context > 0
-                customers += np.bincount(context[below], weights=n[below], minlength=CONTEXTS + 1)
-                tables += np.bincount(context[below], weights=taken[below], minlength=CONTEXTS + 1)
-                customers[0] += arrived.sum()
-                tables[0] += root.sum()
-        columns = [np.arange(CONTEXTS + 1, dtype=np.int32), customers.astype(np.int64), tables.astype(np.int64)]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["restaurant", "customers", "tables"])
+                n, chance = batch.column("n").to_numpy(), batch.column("chance").to_numpy()
+                random = np.random.default_rng([seed, batch.column("word")[0].as_py() & 0xFFFFFFFF, batch.column("context")[0].as_py() & 0xFFFFFFFF])
+                tables = sum(_tables(n, chance, discount, random) for _ in range(samples)) / samples
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(tables)], ["context", "word", "n", "tables"])
 
-    return sweep
+    return seat
 
 
-def _predictive(totals: Totals):
-    """Average the probabilities of several samples."""
+def _rooted(discount: float, new: float, seed: int, samples: int):
+    """Seat the customers of the parent restaurant; ``root`` is the mean of its tables."""
 
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            chance, more = 0.0, 0.0
-            for sample in range(SAMPLES):
-                word, context, n, tables, _, _, p = _seated(batch, totals, SWEEPS + sample)
-                chance = chance + p / SAMPLES
-                more = more + (n - totals.discounts[1] * tables) / (STRENGTH + totals.customers[context]) / SAMPLES
-            below = np.flatnonzero(context > 0)
-            bounds = np.searchsorted(word[below], np.arange(batch.num_rows + 1)).astype(np.int32)
-            seen = pa.StructArray.from_arrays([pa.array(context[below]), pa.array(more[below])], ["context", "more"])
-            columns = [batch.column("word"), batch.column("n"), pa.array(chance), pa.ListArray.from_arrays(pa.array(bounds), seen)]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "p", "seen"])
-
-    return average
+            if batch.num_rows:
+                arrived = batch.column("arrived").to_numpy().astype(np.int64)
+                random = np.random.default_rng([seed, batch.column("word")[0].as_py() & 0xFFFFFFFF])
+                root = sum(_tables(arrived, np.full(len(arrived), new), discount, random) for _ in range(samples)) / samples
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(root)], [*batch.schema.names, "root"])
+
+    return seat
 
 
 class _Frequent(NamedTuple):
-    words: np.ndarray
+    keys: np.ndarray
     scores: np.ndarray
     base: np.ndarray
-    contexts: np.ndarray
+
+
+def _frequent(pairs: DataFrame, bottom: int) -> _Frequent:
+    """The pairs from the least count on with which there are at most ``FREQUENT``."""
+    least, held = None, 0
+    for row in pairs.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
+        held += row["count"]
+        if held > FREQUENT:
+            break
+        least = row["n"]
+    top = pairs.where(F.col("n") >= least) if least else pairs.limit(0)
+    rows = top.select("context", "word", "score", "n_word").toArrow()  # as a list of rows would take many times the memory
+    keys = _pair_keys(*(rows[c].to_numpy().view(np.uint64) for c in ("context", "word")))
+    order = np.argsort(keys)
+    return _Frequent(keys[order], rows["score"].to_numpy()[order], np.log10((rows["n_word"].to_numpy() + 1) / bottom)[order])
 
 
 def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, ``n_tokens`` (words and the end), ``n_known`` (tokens that
     occur in what was learned), ``base_score`` and ``score``: log10 probabilities of the text under
     add-one counts of single tokens and under the model. Null and empty texts are an end alone."""
-    shares, bottom = model.shares, model.tokens + model.vocabulary + 1
-    top = model.table.orderBy(F.desc("n"), "word").limit(FREQUENT)
-    rows = top.toArrow().combine_chunks()  # Arrow, as a list of rows would take many times the memory
-    names = rows["word"].to_numpy().view(np.uint64)
-    chances = rows["p"].to_numpy()[:, None] * shares
-    if len(names):
-        seen = rows["seen"].combine_chunks()
-        word = np.repeat(np.arange(len(names)), np.diff(seen.offsets.to_numpy()))
-        chances[word, seen.flatten().field("context").to_numpy()] += seen.flatten().field("more").to_numpy()
-    order = np.argsort(names)
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        _Frequent(
-            names[order], np.log10(chances).astype(np.float32)[order],
-            np.log10((rows["n"].to_numpy() + 1) / bottom)[order], model.contexts,
-        )
-    )
+    bottom = model.tokens + model.vocabulary + 1
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(model.pairs, bottom))
     texts = docs.select(F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"))
-    part = "part struct<tokens:bigint,known:bigint,base:double,score:double>, rare array<bigint>"
+    part = "part struct<tokens:bigint,known:bigint,base:double,score:double>, rare array<struct<context:bigint,word:bigint>>"
     schema = T.StructType([*texts.schema.fields[:2], *T.DataType.fromDDL(part).fields])
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.value
         for batch in batches:
             for chunk in text_chunks(batch.column("text")):
-                tokens, stops = _tokens(chunk, known.contexts)
-                hashes, context = tokens & ~_CONTEXT, (tokens & _CONTEXT).astype(np.int64)
-                at = np.minimum(np.searchsorted(known.words, hashes), max(len(known.words) - 1, 0))
-                found = known.words[at] == hashes if len(known.words) else np.zeros(len(hashes), dtype=bool)
+                hashes, contexts, stops = _tokens(chunk)
+                keys = _pair_keys(contexts, hashes)
+                at = np.minimum(np.searchsorted(known.keys, keys), max(len(known.keys) - 1, 0))
+                found = known.keys[at] == keys if len(known.keys) else np.zeros(len(keys), dtype=bool)
                 starts = np.concatenate([[0], stops[:-1]])
                 sums = [np.add.reduceat(found.astype(np.int64), starts)]
                 for values in (known.base, known.scores):
-                    own = np.zeros(len(hashes))
-                    own[found] = values[at[found]] if values.ndim == 1 else values[at[found], context[found]]
+                    own = np.zeros(len(keys))
+                    own[found] = values[at[found]]
                     sums.append(np.add.reduceat(own, starts))
                 rare = np.concatenate([[0], np.cumsum(~found)])[np.concatenate([[0], stops])].astype(np.int32)
                 part = pa.StructArray.from_arrays([pa.array(c) for c in (stops - starts, *sums)], ["tokens", "known", "base", "score"])
                 own_rows = [batch.column(c).slice(chunk.first, chunk.last - chunk.first) for c in ("id", "row")]
-                lists = pa.ListArray.from_arrays(pa.array(rare), pa.array(tokens[~found].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*own_rows, part, lists], schema.names)
+                tokens = pa.StructArray.from_arrays([pa.array(x[~found].view(np.int64)) for x in (contexts, hashes)], ["context", "word"])
+                yield pa.RecordBatch.from_arrays([*own_rows, part, pa.ListArray.from_arrays(pa.array(rare), tokens)], schema.names)
 
     texts = stored(texts.mapInArrow(begin, schema), "text_scores")
-    tokens = texts.select("row", F.explode("rare").alias("token")).select(
-        "row", F.col("token").bitwiseAND(~31).alias("word"), F.col("token").bitwiseAND(31).cast("int").alias("context")
-    )
-    share = F.element_at(F.array(*map(F.lit, shares.tolist())), F.col("context") + 1)
-    more = F.aggregate("seen", F.lit(0.0), lambda total, s: total + F.when(s["context"] == F.col("context"), s["more"]).otherwise(0.0))
-    chance = F.coalesce("p", F.lit(model.unseen)) * share + F.coalesce(more, F.lit(0.0))
-    rest = tokens.join(model.table, "word", "left").groupBy("row").agg(
-        F.count("n").alias("known"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 1) / bottom)).alias("base"), F.sum(F.log10(chance)).alias("score")
+    base = lambda n: F.sum(F.log10((F.coalesce(n, F.lit(0)) + 1) / bottom))
+    tokens = texts.select("row", F.inline("rare")).join(model.pairs.drop("n"), ["context", "word"], "left")
+    learned = F.col("score").isNotNull()
+    met = stored(
+        tokens.groupBy("row").agg(
+            F.count("score").alias("known"), base(F.when(learned, F.col("n_word"))).alias("all_base"), F.sum("score").alias("score"),
+            F.collect_list(F.when(~learned, F.struct("context", "word"))).alias("new"),
+        ).withColumn("base", F.col("all_base") + F.size("new") * F.log10(F.lit(float(bottom)))).drop("all_base"),
+        "text_scores",
     )
-    zero = lambda name: F.coalesce(F.col(f"r.{name}"), F.lit(0))
-    return texts.alias("t").join(rest.alias("r"), "row", "left").select(
-        F.col("id").alias(id_column), F.col("part.tokens").alias("n_tokens"), (F.col("part.known") + zero("known")).alias("n_known"),
-        (F.col("part.base") + zero("base")).alias("base_score"), (F.col("part.score") + zero("score")).alias("score"),
+    contexts = model.words.select(F.col("word").alias("context"), "share")
+    chance = F.coalesce("p", F.lit(model.unseen)) * F.coalesce("share", F.lit(1.0))
+    new = met.select("row", F.inline("new")).join(model.words.drop("share"), "word", "left").join(contexts, "context", "left")
+    new = new.groupBy("row").agg(F.count("n").alias("known"), base(F.col("n")).alias("base"), F.sum(F.log10(chance)).alias("score"))
+    total = lambda name: F.col(f"part.{name}") + F.coalesce(F.col(f"m.{name}"), F.lit(0)) + F.coalesce(F.col(f"r.{name}"), F.lit(0))
+    return texts.alias("t").join(met.drop("new").alias("m"), "row", "left").join(new.alias("r"), "row", "left").select(
+        F.col("id").alias(id_column), F.col("part.tokens").alias("n_tokens"), total("known").alias("n_known"),
+        total("base").alias("base_score"), total("score").alias("score"),
     )

@@ -50,11 +50,26 @@ def test_counts_are_exact_and_the_model_beats_them(spark, monkeypatch, frequent)
 def test_probabilities_sum_to_one(spark):
     train = spark.createDataFrame(list(enumerate(sample(3, 300))), "doc_id long, text string")
     model = pitman_yor.learn(train)
-    rows = model.table.collect()
-    for context, share in enumerate(model.shares):
-        seen = sum(m for r in rows for c, m in r.seen if c == context)
-        assert 0 < share <= 1
-        assert (sum(r.p for r in rows) + model.unseen) * share + seen == pytest.approx(1)
+    words = {r.word: r for r in model.words.collect()}
+    whole = sum(r.p for r in words.values()) + model.unseen
+    assert whole == pytest.approx(1)
+    more = Counter()
+    for r in model.pairs.where("context != 0").collect():
+        more[r.context] += 10**r.score - words[r.context].share * words[r.word].p
+    assert len(more) == len(words) - 1  # every word but the end is a context
+    for context, seen in more.items():
+        assert 0 < words[context].share <= 1
+        assert whole * words[context].share + seen == pytest.approx(1, abs=1e-5)
+
+
+def test_every_word_is_a_context(spark):
+    """Each of 200 equally frequent words tells which word follows it."""
+    texts = [f"a{i} b{i}" for i in range(200)] * 5
+    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = pitman_yor.learn(frame(texts))
+    right = pitman_yor.score(frame(texts[:200]), model).collect()
+    wrong = pitman_yor.score(frame([f"a{i} b{(i + 1) % 200}" for i in range(200)]), model).collect()
+    assert min(r.score for r in right) > max(r.score for r in wrong) + 1
 
 
 def test_tables_lie_between_one_and_the_customers():

@@ -12,7 +12,8 @@ def drop_site_lines(
     pages: DataFrame, site_column: str = "source", text_column: str = "text", ratio: float = 0.1, least: int = 5
 ) -> DataFrame:
     """Every page without the lines that stand on at least ``ratio`` of the site's pages and on
-    at least ``least`` of them; ``n_dropped`` counts the lines that a page has lost.
+    at least ``least`` of them; ``n_dropped`` counts the lines that a page has lost. A site with
+    fewer pages than that loses the lines that stand on all of them, if it has two or more.
 
     Pages count once per line, however often they repeat it, and equal rows are separate pages.
     Lines end at line feeds and are compared whole; blank lines always stay. A null text stays
@@ -29,9 +30,9 @@ def drop_site_lines(
     totals = texts.groupBy(site.alias("site")).agg(F.count("*").alias("pages"))
     counts = texts.select(site.alias("site"), F.explode(hashes).alias("line")).groupBy("site", "line").count()
     common = (
-        counts.where(F.col("count") >= least).alias("c")
+        counts.where(F.col("count") >= min(least, 2)).alias("c")
         .join(totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site")))
-        .where(F.col("count") >= F.col("pages") * ratio)
+        .where((F.col("count") >= F.col("pages") * ratio) & (F.col("count") >= F.least("pages", F.lit(least))))
         .groupBy(F.col("c.site").alias("__site")).agg(F.collect_list("line").alias("__lines"))
     )
     joined = pages.join(common, site.eqNullSafe(F.col("__site")), "left")

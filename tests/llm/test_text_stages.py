@@ -35,6 +35,12 @@ def test_site_lines_equal_brute_force(spark):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_small_sites_lose_what_stands_on_all_pages(spark):
+    rows = [("one", "menu\na"), *[("two", f"menu\n{x}") for x in "ab"], *[("four", f"menu\n{x}") for x in "aabc"]]
+    got = site_lines.drop_site_lines(spark.createDataFrame(rows, "source string, text string")).collect()
+    assert sorted((r.source, r.text) for r in got) == sorted((s, t if s == "one" else t[5:]) for s, t in rows)
+
+
 def test_packing_holds_every_piece_once(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD", 200)
     rng = random.Random(5)

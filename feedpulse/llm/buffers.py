@@ -107,10 +107,11 @@ class Words(NamedTuple):
     last: np.ndarray
 
 
-def words(chunk: Chunk) -> Words:
-    """Words are runs of bytes other than space and the controls from tab to carriage return."""
+def words(chunk: Chunk, is_separator: np.ndarray = IS_SPACE) -> Words:
+    """Words are runs of bytes that don't separate words; by default, those are space and the controls
+    from tab to carriage return."""
     solid = np.zeros(len(chunk.data) + 2, dtype=bool)
-    solid[1:-1] = ~IS_SPACE[chunk.data]
+    solid[1:-1] = ~is_separator[chunk.data]
     begins, stops = solid[1:-1] & ~solid[:-2], solid[1:-1] & ~solid[2:]
     held = chunk.ends > chunk.starts
     begins[chunk.starts[held]] = solid[1:-1][chunk.starts[held]]  # texts touch without a space

@@ -3,11 +3,13 @@ row per document, page or vector with what the operator decided about it."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import languages, packing, passages, pieces, pitman_yor, similar_texts, similar_vectors, site_lines, top_k, warc
-from feedpulse.session import table_path
+from feedpulse.llm import byte_pairs, importance, languages, packing, passages, pieces, pitman_yor, similar_texts, similar_vectors, site_lines, top_k, vector_codes, warc
+from feedpulse.session import stored, table_path
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,3 +107,40 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score",
     )
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they look like the texts of ``benchmark``."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    corpus = importance.bucket_counts(docs)
+    gains = importance.gains(corpus, importance.bucket_counts(_table(spark, data_dir, "benchmark")))
+    weighed = importance.weigh(docs, gains).drop("text")
+    return importance.resample(weighed, percent=25, seed=7, least_words=20).select(
+        "doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"), "n_words"
+    )
+
+
+def byte_pair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The byte-level tokens of each document's text, with digests of them and of the decoded text."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = byte_pairs.default_model()
+    coded = byte_pairs.decode(byte_pairs.encode(docs, model).drop("text"), model)
+    return coded.select(
+        "doc_id",
+        F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of four bytes for each vector, and what it loses by vector and by label."""
+    vectors = _table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.learn(vectors, parts=4, entries=256, rounds=4, steps=1024)
+    numbers = [] if books is None else books.entries.reshape(-1).tolist()
+    digest = hashlib.sha256(",".join(map(str, numbers)).encode()).hexdigest()
+    coded = stored(vector_codes.encode(vectors, books).drop("embedding"), "vector_codes")
+    by_label = coded.groupBy(F.col("label").alias("__label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("__label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

@@ -74,6 +74,21 @@ def team_sentiment_totals(tweets: DataFrame, sentiment: DataFrame) -> DataFrame:
     )
 
 
+def minute_team_sentiment(tweets: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Joined rows per arrival minute and team, and the mean of their compound.
+
+    Scores are summed per id before the join, as exact decimals, so a repeated id doesn't build all
+    pairs and the order of rows doesn't matter."""
+    t = tweets.groupBy("id", cut_to_minute(F.col("ts")).alias("ts_bucket"), "team").agg(F.count(F.lit(1)).alias("_nt"))
+    s = sentiment.groupBy("id").agg(
+        F.count(F.lit(1)).alias("_ns"), F.sum(F.col("compound").cast("decimal(10,6)")).cast("decimal(20,6)").alias("_cs")
+    )
+    pairs, total = F.sum(F.col("_nt") * F.col("_ns")), F.sum(F.col("_nt").cast("decimal(10,0)") * F.col("_cs"))
+    return t.join(s, "id").groupBy("ts_bucket", "team").agg(
+        pairs.alias("tweet_count"), (total.cast("double") / pairs).alias("mean_compound")
+    )
+
+
 def tweets_per_location(tweets: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Joined rows per team location (Los Angeles counts Clippers and Lakers)."""
     return joined_counts(tweets, sentiment, {"team_location": F.col("team_location")}, {}).select(

@@ -26,6 +26,7 @@ from feedpulse.operators.tagging import tag
 
 RECORD_KEY = ["topic", "partition", "offset"]
 TWEET_COLUMNS = ["id", "ts", "tweet", "text", "retweet_count", "team_location", "team", "created"]
+POST_COLUMNS = ["id", "ts", "tweet", "text", "retweet_count", "created"]
 REJECT_COLUMNS = ["topic", "partition", "offset", "reason", "value"]
 
 # JSON path of the payload object inside the parsed, wrapped document.
@@ -78,7 +79,7 @@ def evaluate_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
 
 
-def derive_tweet_columns(valid: DataFrame, rules: list[Rule], match: str = "substring") -> DataFrame:
+def derive_tweet_columns(valid: DataFrame, rules: list[Rule] | None, match: str = "substring") -> DataFrame:
     """Add the stored and derived columns of a tweets row to decoded, valid records.
 
     * ``ts``: the record timestamp cut to the second;
@@ -87,7 +88,8 @@ def derive_tweet_columns(valid: DataFrame, rules: list[Rule], match: str = "subs
       from zero, NULL when not numeric or outside INT;
     * ``created``: key ``created_at`` read alike as UTC epoch seconds, kept to the microsecond,
       NULL outside years 1970 to 9999;
-    * ``team``, ``team_location``: the first matching rule, else ``Unknown``.
+    * ``team``, ``team_location``: the first matching rule, else ``Unknown``. Left out without
+      ``rules``.
     """
     doc = F.col("doc")
     numbers = valid.withColumns(
@@ -104,7 +106,7 @@ def derive_tweet_columns(valid: DataFrame, rules: list[Rule], match: str = "subs
             "created": epoch_seconds_to_ntz(F.col("_created_at")),
         }
     ).drop("_retweets", "_created_at")
-    return tag(typed, rules, "text", match)
+    return typed if rules is None else tag(typed, rules, "text", match)
 
 
 def tweets_with_record_key(

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -43,50 +44,22 @@ def ship_by_value(fn: Callable) -> None:
         cloudpickle.register_pickle_by_value(module)
 
 
-# Output of ``decode_in_python``: one row per record, the parsed id and text or a reason.
-PYTHON_DECODE_SCHEMA = "topic string, partition int, offset bigint, id bigint, text string, reason string"
+def hide_mentions(posts: DataFrame) -> DataFrame:
+    """Posts with every mention in their text replaced by ``@user``, so that the table doesn't say who
+    is mentioned. A mention is an @ with ASCII letters, digits or underscores after it and none of them
+    before it, which leaves mail addresses alone."""
+    text = F.regexp_replace("text", "(?<![A-Za-z0-9_])@[A-Za-z0-9_]+", "@user")
+    return posts.select("topic", "partition", "offset", "id", "ts", text.alias("text"))
 
 
-def decode_in_python(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A plain-Python record decoder, as a user would write one: split ``id TAB json``, undo
-    the doubled backslashes, parse the JSON and take its text. Failures become a reason
-    instead of stopping the job."""
+PYTHON_TEXT_SCHEMA = "topic string, partition int, offset bigint, id bigint, text string"
+
+
+def text_in_python(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of posts as a plain-Python reader finds them in their JSON: an example of logic that
+    comes as Python code over Arrow batches."""
     for batch in batches:
-        cols = batch.to_pydict()
-        out = {"topic": [], "partition": [], "offset": [], "id": [], "text": [], "reason": []}
-        for value, topic, part, off in zip(cols["value"], cols["topic"], cols["partition"], cols["offset"]):
-            pid, text, reason = None, None, None
-            try:
-                raw_id, payload = value.decode("utf-8").split("\t")
-                pid = int(raw_id.strip())
-                doc = json.loads(payload.replace("\\\\", "\\"))
-                text = doc.get("text") if isinstance(doc, dict) else None
-                if not isinstance(doc, dict):
-                    reason = "json"
-            except (AttributeError, UnicodeDecodeError):
-                reason = "encoding"
-            except ValueError as err:
-                reason = "json" if pid is not None else ("id" if "int" in str(err) else "fields")
-            if pid is not None and not -(2**63) <= pid < 2**63:
-                pid, reason = None, "id"
-            if reason is not None:
-                text = None
-            out["topic"].append(topic)
-            out["partition"].append(part)
-            out["offset"].append(off)
-            out["id"].append(pid)
-            out["text"].append(text if isinstance(text, str) else None)
-            out["reason"].append(reason)
-        yield pa.RecordBatch.from_pydict(
-            out,
-            schema=pa.schema(
-                [
-                    ("topic", pa.string()),
-                    ("partition", pa.int32()),
-                    ("offset", pa.int64()),
-                    ("id", pa.int64()),
-                    ("text", pa.string()),
-                    ("reason", pa.string()),
-                ]
-            ),
-        )
+        texts = [json.loads(payload).get("text") for payload in batch.column("tweet").to_pylist()]
+        texts = pa.array([text if isinstance(text, str) else None for text in texts], pa.string())
+        keys = ["topic", "partition", "offset", "id"]
+        yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in keys], texts], [*keys, "text"])

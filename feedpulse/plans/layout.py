@@ -75,8 +75,9 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def view_statements(tweets: str, sentiment: str, rules: list[Rule]) -> dict[str, str]:
-    """SQL that defines the five report views over two tables, views or subqueries.
+def view_statements(tweets: str, sentiment: str, rules: list[Rule], scores: str = "tweet_scores") -> dict[str, str]:
+    """SQL that defines the five report views over two tables, views or subqueries; ``scores`` is the
+    name under which the others find the view ``tweet_scores``.
 
     A subquery that reads ``parquet.`path``` lists the folder again in every query, so the views
     see rows appended since they were created.
@@ -93,29 +94,31 @@ SELECT t.id, t.tweet, t.text, t.retweet_count, t.ts, t.team,
        s.compound, s.positive, s.negative, s.neutral
 FROM {tweets} AS t
 JOIN {sentiment} AS s ON t.id = s.id""",
-        "tweets_per_team": """
+        "tweets_per_team": f"""
 SELECT format_number(COUNT(*), 0) AS tweet_scores, team
-FROM tweet_scores GROUP BY team""",
+FROM {scores} GROUP BY team""",
         "tweets_per_sentiment_per_team_timeseries": f"""
 SELECT {minute} AS ts_bucket, {bucket} AS sentiment_bucket,
        format_number(COUNT(*), 0) AS tweet_volume, team
-FROM tweet_scores GROUP BY 1, 2, team""",
+FROM {scores} GROUP BY 1, 2, team""",
         "sentiment_histogram": f"""
 SELECT {bucket} AS sentiment_bucket,
        {cells}
-FROM tweet_scores GROUP BY 1 ORDER BY 1""",
+FROM {scores} GROUP BY 1 ORDER BY 1""",
         "timeseries_histogram": f"""
 SELECT {minute} AS ts_bucket,
        {cells}
-FROM tweet_scores GROUP BY 1 ORDER BY 1""",
+FROM {scores} GROUP BY 1 ORDER BY 1""",
     }
 
 
-def register_report_views(spark: SparkSession, tweets: str, sentiment: str, rules: list[Rule]) -> list[str]:
-    """Create or replace the five report views as temporary views of this session."""
-    for name, body in view_statements(tweets, sentiment, rules).items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {body}")
-    return list(VIEW_NAMES)
+def register_report_views(spark: SparkSession, tweets: str, sentiment: str, rules: list[Rule], database: str | None = None) -> list[str]:
+    """Create or replace the five report views: as temporary views of this session, or in
+    ``database``, where every session finds them. Returns their names."""
+    kind, prefix = ("TEMPORARY VIEW", "") if database is None else ("VIEW", f"{database}.")
+    for name, body in view_statements(tweets, sentiment, rules, f"{prefix}tweet_scores").items():
+        spark.sql(f"CREATE OR REPLACE {kind} {prefix}{name} AS {body}")
+    return [prefix + name for name in VIEW_NAMES]
 
 
 def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +143,16 @@ TWEET_SENTIMENT_DDL = (
 )
 
 
-def create_namespace(spark: SparkSession, database: str, location: str, reset: bool = False) -> list[str]:
-    """Create ``database`` with empty typed ``tweets`` and ``tweet_sentiment`` tables stored as
-    Parquet below ``location``.
+BATCH_TABLES = {"tweets": TWEETS_DDL, "tweet_sentiment": TWEET_SENTIMENT_DDL}
+
+
+def create_namespace(
+    spark: SparkSession, database: str, location: str, reset: bool = False, tables: dict[str, str] = BATCH_TABLES,
+    partition: str | None = None,
+) -> list[str]:
+    """Create ``database`` with empty typed tables stored as Parquet below ``location``: those of the
+    batch loads, or others given by name and columns. ``partition`` is a further column that divides
+    each table. What exists already stays as it is.
 
     ``reset=True`` first drops the database with everything in it; it is off by default because
     it deletes the tables' data. Returns the qualified table names.
@@ -150,6 +160,7 @@ def create_namespace(spark: SparkSession, database: str, location: str, reset: b
     if reset:
         spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.tweets ({TWEETS_DDL}) USING parquet")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.tweet_sentiment ({TWEET_SENTIMENT_DDL}) USING parquet")
-    return [f"{database}.tweets", f"{database}.tweet_sentiment"]
+    more, by = ("", "") if partition is None else (f", {partition}", f" PARTITIONED BY ({partition.split()[0]})")
+    for name, columns in tables.items():
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}{more}) USING parquet{by}")
+    return [f"{database}.{name}" for name in tables]

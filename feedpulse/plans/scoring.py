@@ -3,15 +3,17 @@ scorer, and exporting scores in the scorer's line format."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.operators import analytics, latest, sentiment
+from feedpulse.operators import analytics, decode, latest, sentiment
 from feedpulse.operators.score_lines import LINE_KEY
 from feedpulse.plans.analytics import DELIVERY_ORDER, latest_scores
 from feedpulse.plans.loads import SCORE_COMPOUND_COLUMNS, sentiment_frame, tweets_frame
 from feedpulse.session import new_run_dir
-from feedpulse.operators.transform import PYTHON_DECODE_SCHEMA, apply_transform, decode_in_python
+from feedpulse.operators.transform import PYTHON_TEXT_SCHEMA, apply_transform, text_in_python
 from feedpulse.sources import read_documents, read_feed, read_lexicon, read_modifiers
 
 # Compound thresholds that turn a score into a positive, neutral or negative label.
@@ -101,16 +103,26 @@ def export_tweet_sentiment(spark: SparkSession, data_dir: str, out_dir: str | No
     return lines
 
 
-def custom_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records through user-supplied Python code, then into score rows.
+def custom_transform(
+    spark: SparkSession, data_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None, path: str | None = None
+) -> DataFrame:
+    """Load the topic through the caller's code: appends what ``transform`` makes of the valid distinct
+    records to the table at ``path`` (default: a new one below the work folder) and returns the table.
 
-    The user code (``decode_in_python``) runs on Arrow batches inside the executors and turns
-    each topic record into an id and a text; the lexicon job then scores the texts. The same
-    two steps apply unchanged to a stream of records.
+    ``transform`` gets the record key, ``timestamp`` and the tweets columns but for the tags;
+    ``streaming.loads.start_transformed_load`` runs the same code on a stream. By default, Python code
+    reads the texts (``text_in_python``) and the lexicon job scores them.
     """
-    records = read_feed(spark, data_dir).select("value", "topic", "partition", "offset")
-    decoded = apply_transform(records, decode_in_python, PYTHON_DECODE_SCHEMA)
-    # Copies of a record decode to equal rows; score each record once.
-    texts = decoded.filter(F.col("reason").isNull() & F.col("text").isNotNull()).distinct()
-    keys = ["topic", "partition", "offset", "id"]
-    return sentiment.score_texts(texts, keys, "text", lexicon_table(spark, data_dir))
+    if transform is None:
+        table = lexicon_table(spark, data_dir)
+        keys = ["topic", "partition", "offset", "id"]
+
+        def transform(posts: DataFrame) -> DataFrame:
+            texts = apply_transform(posts.select(*keys, "tweet"), text_in_python, PYTHON_TEXT_SCHEMA)
+            return sentiment.score_texts(texts.where("text IS NOT NULL"), keys, "text", table)
+
+    posts = decode.derive_tweet_columns(decode.decode_feed(read_feed(spark, data_dir)).where("reason IS NULL"), None)
+    rows = transform(posts.select(*decode.RECORD_KEY, "timestamp", *decode.POST_COLUMNS).distinct())
+    path = path or new_run_dir(spark, "custom_transform")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -15,8 +15,9 @@ from feedpulse.sources.tables import (
     read_post_labels,
     read_score_lines,
     read_tag_rules,
+    rejected_lexicon_lines,
 )
-from feedpulse.sources.streams import feed_stream, kafka_feed_stream, score_line_stream
+from feedpulse.sources.streams import feed_stream, kafka_feed_stream, score_line_stream, table_files
 
 __all__ = [
     "FEED_SCHEMA",
@@ -35,5 +36,7 @@ __all__ = [
     "read_post_labels",
     "read_score_lines",
     "read_tag_rules",
+    "rejected_lexicon_lines",
     "score_line_stream",
+    "table_files",
 ]

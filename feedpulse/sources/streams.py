@@ -9,17 +9,36 @@ restarted query reads only files it has not committed yet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
+from feedpulse.session import table_path
 from feedpulse.sources.tables import FEED_SCHEMA, SCORE_LINE_SCHEMA
 
 
-def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream of topic records from a folder of landed Parquet files."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the rows of Parquet files as they appear under ``path``, a folder or a pattern.
+
+    A micro-batch takes all new files, or at most ``files_per_trigger``."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
+
+
+def feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of topic records from landed Parquet files."""
+    return file_stream(spark, landing_dir, FEED_SCHEMA, files_per_trigger)
+
+
+def score_line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of scorer output lines from landed Parquet files."""
+    return file_stream(spark, landing_dir, SCORE_LINE_SCHEMA, files_per_trigger)
+
+
+def table_files(data_dir: str, name: str) -> str:
+    """A pattern for the files of an input table, which may be one file or a folder. A file stream
+    takes a single file only by a pattern."""
+    return table_path(data_dir, name)[:-1] + "[t]"
 
 
 def kafka_feed_stream(
@@ -43,14 +62,3 @@ def kafka_feed_stream(
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load().select(*FEED_SCHEMA.fieldNames())
-
-
-def score_line_stream(
-    spark: SparkSession, landing_dir: str, files_per_trigger: int = 1
-) -> DataFrame:
-    """Stream of scorer output lines from a folder of landed Parquet files."""
-    return (
-        spark.readStream.schema(SCORE_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing_dir)
-    )

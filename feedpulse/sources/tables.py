@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedpulse.functions.parsing import numeric_text, strip_space
 from feedpulse.session import table_path
 
 # The topic as Kafka hands it to Spark; landed files keep the same columns.
@@ -120,40 +121,28 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "documents", DOCUMENT_SCHEMA)
 
 
-# Layout of a tab-separated lexicon file: token, mean valence, standard deviation and the raw
-# ratings as a bracketed list, one entry per line, no header and no quoting.
-LEXICON_FILE_SCHEMA = T.StructType(
-    [
-        T.StructField("token", T.StringType()),
-        T.StructField("valence", T.DoubleType()),
-        T.StructField("sd", T.DoubleType()),
-        T.StructField("raw_ratings", T.StringType()),
-    ]
-)
+def lexicon_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a tab-separated lexicon file with their fields: token, mean valence, standard
+    deviation and the raw ratings as a bracketed list, without header, quoting or escapes.
 
-
-def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
-    """A lexicon stored as a tab-separated text file, in the columns of ``sentiment_lexicon``.
-
-    Quoting is off, so tokens such as ``:"(`` or ``'s`` are read as written. Lines without a token
-    or a numeric valence are in ``rejected_lexicon_lines``.
+    ``reason`` says why a line is of no use: it has no ``token``, or no finite number as ``valence``.
     """
-    raw = (
-        spark.read.schema(LEXICON_FILE_SCHEMA)
-        .option("sep", "\t")
-        .option("quote", "")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    ratings = F.from_json(F.col("raw_ratings"), "array<int>")
-    return raw.filter(F.col("token").isNotNull() & F.col("valence").isNotNull()).select(
-        "token", "valence", F.coalesce(F.col("sd"), F.lit(0.0)).alias("sd"), ratings.alias("ratings")
+    fields = F.split("value", "\t")
+    number = lambda i: numeric_text(F.get(fields, F.lit(i))).try_cast("double")
+    finite = lambda c: F.when(F.abs(c) < float("inf"), c)
+    lines = spark.read.text(path).select(
+        F.col("value").alias("line"), F.get(fields, F.lit(0)).alias("token"), finite(number(1)).alias("valence"),
+        F.coalesce(finite(number(2)), F.lit(0.0)).alias("sd"), F.from_json(F.get(fields, F.lit(3)), "array<int>").alias("ratings"),
     )
+    reason = F.when(strip_space(F.col("token")) == "", "token").when(F.col("valence").isNull(), "valence")
+    return lines.withColumn("reason", reason)
+
+
+def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
+    """The usable lines of a lexicon file, in the columns of ``sentiment_lexicon``."""
+    return lexicon_file_lines(spark, path).where("reason IS NULL").select("token", "valence", "sd", "ratings")
 
 
 def rejected_lexicon_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line`` and ``reason`` of each line of a lexicon file that ``read_lexicon_file`` leaves
-    out: ``token`` if it has none, else ``valence``."""
-    fields = F.split("value", "\t")
-    reason = F.when(fields[0] == "", "token").when(F.try_element_at(fields, F.lit(2)).try_cast("double").isNull(), "valence")
-    return spark.read.text(path).select(F.col("value").alias("line"), reason.alias("reason")).where("reason is not null")
+    """The ``line`` and ``reason`` of each line of a lexicon file that ``read_lexicon_file`` leaves out."""
+    return lexicon_file_lines(spark, path).where("reason IS NOT NULL").select("line", "reason")

@@ -43,27 +43,41 @@ def _start(
     return writer.start()
 
 
-def decoded_records(source: DataFrame, rules: list[Rule], match: str = "substring", copies_within: str | None = None) -> DataFrame:
-    """Every distinct record of a stream, decoded: the tweets columns for valid records and the
-    reason and raw value for invalid ones."""
-    decoded = decode.derive_tweet_columns(decode.decode_feed(source), rules, match)
-    rows = decoded.select(*decode.RECORD_KEY, "timestamp", "reason", "value", *[c for c in decode.TWEET_COLUMNS])
+def decoded(source: DataFrame, rules: list[Rule] | None, match: str = "substring", columns: list[str] | None = None) -> DataFrame:
+    """The records of a stream with their key and ``timestamp``, the tweets columns (or only
+    ``columns``) for valid ones, and the ``reason`` and raw ``value`` of invalid ones."""
+    rows = decode.derive_tweet_columns(decode.decode_feed(source), rules, match)
+    kept = columns or (decode.POST_COLUMNS if rules is None else decode.TWEET_COLUMNS)
+    raw = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    return rows.select(*decode.RECORD_KEY, "timestamp", "reason", raw, *kept)
+
+
+def decoded_records(
+    source: DataFrame, rules: list[Rule] | None, match: str = "substring", copies_within: str | None = None,
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """Every distinct record of a stream, decoded."""
+    rows = decoded(source, rules, match, columns)
     if copies_within:
         return rows.withWatermark("timestamp", copies_within).dropDuplicatesWithinWatermark(decode.RECORD_KEY)
     return rows.dropDuplicates(decode.RECORD_KEY)
 
 
-def _split_sink(out_dir: str, extra: Callable[[DataFrame, int], None] | None = None) -> Callable[[DataFrame, int], None]:
-    """Write a micro-batch's valid rows to ``tweets`` and invalid ones to ``rejected_records``."""
+def _writer(target: str | storage.Writer) -> storage.Writer:
+    return storage.into_folders(target) if isinstance(target, str) else target
+
+
+def _split_sink(
+    target: str | storage.Writer, name: str, rows: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """Write what ``rows`` makes of a micro-batch's valid records to the table ``name``, and the invalid
+    ones to ``rejected_records``."""
+    write = _writer(target)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        storage.write_microbatch(batch.filter(F.col("reason").isNull()).select(*decode.TWEET_COLUMNS), f"{out_dir}/tweets", batch_id)
-        storage.write_microbatch(
-            batch.filter(F.col("reason").isNotNull()).select(*decode.REJECT_COLUMNS), f"{out_dir}/rejected_records", batch_id
-        )
-        if extra:
-            extra(batch, batch_id)
+        write(rows(batch.filter(F.col("reason").isNull()).drop("reason", "value")), name, batch_id)
+        write(batch.filter(F.col("reason").isNotNull()).select(*decode.REJECT_COLUMNS), "rejected_records", batch_id)
         batch.unpersist()
 
     return sink
@@ -72,17 +86,38 @@ def _split_sink(out_dir: str, extra: Callable[[DataFrame, int], None] | None = N
 def start_tweet_load(
     source: DataFrame,
     rules: list[Rule],
-    out_dir: str,
+    target: str | storage.Writer,
     checkpoint: str,
     name: str | None = None,
     trigger: dict | None = None,
     copies_within: str | None = None,
 ) -> StreamingQuery:
-    """Load the topic into ``<out_dir>/tweets``, invalid records into
-    ``<out_dir>/rejected_records``; each distinct record exactly once, across restarts and
-    replayed micro-batches."""
+    """Load the topic into the table ``tweets`` and invalid records into ``rejected_records``; each
+    distinct record exactly once, across restarts and replayed micro-batches. ``target`` is the folder
+    that holds the tables, or a writer for other tables."""
     stream = decoded_records(source, rules, copies_within=copies_within)
-    return _start(stream, _split_sink(out_dir), checkpoint, name, trigger)
+    sink = _split_sink(target, "tweets", lambda rows: rows.select(*decode.TWEET_COLUMNS))
+    return _start(stream, sink, checkpoint, name, trigger)
+
+
+def start_transformed_load(
+    source: DataFrame,
+    transform: Callable[[DataFrame], DataFrame],
+    target: str | storage.Writer,
+    checkpoint: str,
+    table: str = "transformed",
+    name: str | None = None,
+    trigger: dict | None = None,
+    copies_within: str | None = None,
+) -> StreamingQuery:
+    """Load the topic through the caller's code: what ``transform`` makes of the valid records goes to
+    ``table``, invalid records to ``rejected_records``, as in ``start_tweet_load``.
+
+    ``transform`` gets a batch DataFrame with the record key, ``timestamp`` and the tweets columns but
+    for the tags, and returns any rows that follow from it alone, so that a replay gives the same ones.
+    It may aggregate, join, or run Python on Arrow batches (``operators.transform``)."""
+    stream = decoded_records(source, None, copies_within=copies_within)
+    return _start(stream, _split_sink(target, table, transform), checkpoint, name, trigger)
 
 
 def start_offsets(spark: SparkSession, snapshot: DataFrame, start_time, path: str) -> DataFrame:
@@ -156,43 +191,47 @@ def start_keyed_tweets(
 
     ``keep="newest"`` replaces a stored row by a newer delivery (record timestamp, then
     partition, then offset); ``keep="first"`` keeps the earliest delivery and drops later ones.
-    Each micro-batch writes the merged table as a new version computed from the previous one,
-    so replays and restarts change nothing. Invalid records go to ``rejected_records``.
+    A micro-batch reads and replaces only the id ranges that its posts fall into, computed from the
+    versions before it, so replays and restarts change nothing. Invalid records go to
+    ``rejected_records``.
     """
     newest = keep == "newest"
     path = f"{out_dir}/keyed"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         valid = batch.filter(F.col("reason").isNull()).select(*KEYED_COLUMNS)
-        updates = latest.pick_per_key(valid, "id", DELIVERY_ORDER, newest=newest, columns=KEYED_COLUMNS)
-        prev = storage.previous_version(spark, path, batch_id)
-        merged = updates if prev is None else latest.pick_per_key(
-            prev.select(*KEYED_COLUMNS).unionByName(updates), "id", DELIVERY_ORDER, newest=newest, columns=KEYED_COLUMNS
-        )
-        storage.write_version(merged, path, batch_id)
+        ranges = storage.touched_ranges(valid)
+        if ranges:
+            stored = storage.read_ranges(batch.sparkSession, path, valid.schema, ranges, before=batch_id)
+            both = stored.unionByName(valid)
+            merged = latest.pick_per_key(both, "id", DELIVERY_ORDER, newest=newest, columns=KEYED_COLUMNS)
+            storage.write_ranges(merged, path, batch_id, ranges)
 
-    stream = decoded_records(source, rules)
-    return _start(stream, _split_sink(out_dir, merge), checkpoint, name, trigger)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        rejected = batch.filter(F.col("reason").isNotNull()).select(*decode.REJECT_COLUMNS)
+        storage.write_microbatch(rejected, f"{out_dir}/rejected_records", batch_id)
+        merge(batch, batch_id)
+        batch.unpersist()
+
+    return _start(decoded_records(source, rules), sink, checkpoint, name, trigger)
 
 
 def start_scoring(
     source: DataFrame,
-    rules: list[Rule],
     table: DataFrame,
-    out_dir: str,
+    target: str | storage.Writer,
     checkpoint: str,
     name: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Score every valid distinct record's text with the lexicon job, one micro-batch at a
-    time, into ``<out_dir>/tweet_sentiment`` (idempotent per micro-batch), where the report views
-    find them as they find an external scorer's."""
-    keys = [*decode.RECORD_KEY, "id"]
+    time, into the table ``tweet_sentiment`` (idempotent per micro-batch), where the report views
+    find them as they find an external scorer's. ``table`` is the scoring table."""
+    keys, write = [*decode.RECORD_KEY, "id"], _writer(target)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         texts = batch.filter(F.col("reason").isNull() & F.col("text").isNotNull()).select(*keys, "text")
-        scores = sentiment.score_texts(texts, keys, "text", table)
-        storage.write_microbatch(scores, f"{out_dir}/tweet_sentiment", batch_id)
+        write(sentiment.score_texts(texts, keys, "text", table), "tweet_sentiment", batch_id)
 
-    return _start(decoded_records(source, rules), sink, checkpoint, name, trigger)
+    return _start(decoded_records(source, None, columns=["id", "text"]), sink, checkpoint, name, trigger)

@@ -15,10 +15,10 @@ from feedpulse.functions.numbers import format_count, sentiment_bucket
 from feedpulse.functions.time import epoch_ntz
 from feedpulse.operators import decode, reports, score_lines
 from feedpulse.operators.rules import Rule, keyword_columns
-from feedpulse.operators.score_lines import LINE_KEY, SENTIMENT_COLUMNS
+from feedpulse.operators.score_lines import LINE_KEY
 from feedpulse.plans.layout import register_report_views
 from feedpulse.streaming import storage
-from feedpulse.streaming.loads import _start, decoded_records, start_sentiment_load, start_tweet_load
+from feedpulse.streaming.loads import _start, decoded, decoded_records, start_sentiment_load, start_tweet_load
 
 MINUTE_COUNT_SCHEMA = T.StructType(
     [
@@ -28,7 +28,6 @@ MINUTE_COUNT_SCHEMA = T.StructType(
         T.StructField("tweet_count", T.LongType()),
     ]
 )
-TEAM_COUNT_SCHEMA = T.StructType([T.StructField("team", T.StringType()), T.StructField("n", T.LongType())])
 BUCKET_COUNT_SCHEMA = T.StructType(
     [
         T.StructField("sentiment_bucket", T.DoubleType()),
@@ -38,13 +37,16 @@ BUCKET_COUNT_SCHEMA = T.StructType(
 )
 
 
+ID_COUNT_SCHEMA = "id bigint, is_score boolean, team string, sentiment_bucket double, n bigint"
+
+
 def start_team_minute_counts(
     source: DataFrame, rules: list[Rule], out_dir: str, checkpoint: str, name: str | None = None, trigger: dict | None = None
 ) -> StreamingQuery:
     """Tweets per one-minute arrival window and team, the complete table rewritten each
     micro-batch into ``<out_dir>/minute_counts``. Counts live in Spark's checkpointed state,
     without a watermark, so a record counts in its window however late it comes."""
-    valid = decoded_records(source, rules).filter(F.col("reason").isNull())
+    valid = decoded_records(source, rules, columns=["ts", "team"]).filter(F.col("reason").isNull())
     counts = valid.groupBy(F.window("ts", "1 minute").alias("w"), "team").agg(F.count(F.lit(1)).alias("tweet_count"))
     table = counts.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "team", "tweet_count"
@@ -63,24 +65,34 @@ def _fold(batch_counts: DataFrame, path: str, batch_id: int, keys: list[str]) ->
     storage.write_version(total.groupBy(*keys).agg(F.sum("n").alias("n")), path, batch_id)
 
 
-def joined_stream(tweet_source: DataFrame, score_source: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Pairs of a tweets row and a score row with equal id, as both streams arrive.
+def distinct_scores(source: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of each distinct valid score line of a stream."""
+    valid = score_lines.parse_score_lines(source).filter(F.col("reason").isNull())
+    return valid.select(*LINE_KEY, *columns).dropDuplicates(LINE_KEY).select(*columns)
+
+
+def start_joined_scores(
+    tweet_source: DataFrame,
+    score_source: DataFrame,
+    rules: list[Rule],
+    out_dir: str,
+    checkpoint: str,
+    name: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Pairs of a tweets row and a score row with equal id, into ``<out_dir>/tweet_scores``.
 
     Both sides are kept in Spark's join state without a watermark, so a pair is emitted once,
-    when the later of its two rows arrives, however far apart they are.
+    when the later of its two rows arrives, however far apart they are. The state holds whole posts, as
+    the pairs do; to count pairs, use ``start_joined_counts``.
     """
-    tweets = decoded_records(tweet_source, rules).filter(F.col("reason").isNull()).select(*decode.TWEET_COLUMNS)
-    scores = (
-        score_lines.parse_score_lines(score_source)
-        .filter(F.col("reason").isNull())
-        .select(*SENTIMENT_COLUMNS)
-        .dropDuplicates(LINE_KEY)
-        .select("id", "compound", "positive", "negative", "neutral")
-    )
-    return tweets.join(scores, "id").select(*reports.TWEET_SCORE_COLUMNS)
+    tweets = decoded_records(tweet_source, rules).filter(F.col("reason").isNull())
+    scores = distinct_scores(score_source, ["id", "compound", "positive", "negative", "neutral"])
+    pairs = tweets.join(scores, "id").select(*reports.TWEET_SCORE_COLUMNS)
+    return _start(pairs, lambda batch, n: storage.write_microbatch(batch, f"{out_dir}/tweet_scores", n), checkpoint, name, trigger)
 
 
-def start_joined_reports(
+def start_joined_counts(
     tweet_source: DataFrame,
     score_source: DataFrame,
     rules: list[Rule],
@@ -89,29 +101,45 @@ def start_joined_reports(
     name: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Join the two streams into ``<out_dir>/tweet_scores`` and keep two running results:
-    joined rows per team (``team_counts``) and per sentiment bucket and team
-    (``bucket_counts``). Each micro-batch adds its new pairs to the newest committed counts and
-    writes the complete result as a new version, so counts only grow and replays add nothing."""
-    pairs = joined_stream(tweet_source, score_source, rules)
+    """Keep the number of joined rows per sentiment bucket and team in ``<out_dir>/bucket_counts``, as
+    posts and scores arrive in any order and at any distance.
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        storage.write_microbatch(batch, f"{out_dir}/tweet_scores", batch_id)
-        team_counts = batch.groupBy("team").agg(F.count(F.lit(1)).alias("n"))
-        _fold(team_counts, f"{out_dir}/team_counts", batch_id, ["team"])
-        bucket_counts = batch.groupBy(sentiment_bucket(F.col("compound")).alias("sentiment_bucket"), "team").agg(
-            F.count(F.lit(1)).alias("n")
-        )
-        _fold(bucket_counts, f"{out_dir}/bucket_counts", batch_id, ["sentiment_bucket", "team"])
-        batch.unpersist()
+    Instead of rows, ``<out_dir>/id_counts`` keeps how often each id has come with which team and
+    with which sentiment bucket. New rows meet these counts, which gives the number of new pairs
+    without building them, however often an id repeats. A micro-batch touches only the id ranges that its
+    rows fall into. Each result is computed from the versions before it, so replays add nothing.
+    """
+    posts = decoded_records(tweet_source, rules, columns=["id", "team"]).filter(F.col("reason").isNull())
+    scores = distinct_scores(score_source, ["id", "compound"])
+    arrivals = posts.select("id", F.lit(False).alias("is_score"), "team", F.lit(None).cast("double").alias("sentiment_bucket")).unionByName(
+        scores.select("id", F.lit(True).alias("is_score"), F.lit(None).cast("string").alias("team"), sentiment_bucket(F.col("compound")).alias("sentiment_bucket"))
+    )
+    keys = ["id", "is_score", "team", "sentiment_bucket"]
+    ids, buckets = f"{out_dir}/id_counts", f"{out_dir}/bucket_counts"
 
-    return _start(pairs, sink, checkpoint, name, trigger)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).persist()
+        ranges = storage.touched_ranges(new)
+        if ranges:
+            old = storage.read_ranges(spark, ids, spark.createDataFrame([], ID_COUNT_SCHEMA).schema, ranges, before=batch_id)
+            counts = old.withColumn("fresh", F.lit(0)).unionByName(new.withColumn("fresh", F.col("n")))
+            counts = counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("fresh").alias("fresh")).persist()
+            # All pairs, less those of rows that were there before.
+            post = counts.where("NOT is_score").select("id", "team", F.col("n").alias("p"), (F.col("n") - F.col("fresh")).alias("old_p"))
+            score = counts.where("is_score").select("id", "sentiment_bucket", F.col("n").alias("s"), (F.col("n") - F.col("fresh")).alias("old_s"))
+            pairs = post.join(score, "id").select("sentiment_bucket", "team", F.expr("p * s - old_p * old_s").alias("n")).where("n > 0")
+            _fold(pairs, buckets, batch_id, ["sentiment_bucket", "team"])
+            storage.write_ranges(counts.drop("fresh"), ids, batch_id, ranges)
+            counts.unpersist()
+        new.unpersist()
+
+    return _start(arrivals, sink, checkpoint, name, trigger)
 
 
 def running_tweets_per_team(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current joined rows per team, formatted as the team view."""
-    counts = storage.read_latest(spark, f"{out_dir}/team_counts", TEAM_COUNT_SCHEMA)
+    counts = storage.read_latest(spark, f"{out_dir}/bucket_counts", BUCKET_COUNT_SCHEMA).groupBy("team").agg(F.sum("n").alias("n"))
     return counts.select(format_count(F.col("n")).alias("tweet_scores"), "team")
 
 
@@ -134,12 +162,15 @@ def start_watermarked_windows(
 
     The watermark trails the newest creation time by ``delay``; a window is final when the
     watermark passes its end, and posts created before the watermark are dropped. A creation time
-    later than the arrival counts as the arrival, so a wrong clock can't close windows. Closed windows are appended to ``<out_dir>/windows``.
+    later than the arrival counts as the arrival, so a wrong clock can't close windows. Closed windows
+    are appended to ``<out_dir>/windows``.
     """
-    valid = decoded_records(source, rules).filter(F.col("reason").isNull() & F.col("created").isNotNull())
+    valid = decoded(source, rules, columns=["ts", "created", "team"]).filter(F.col("reason").isNull() & F.col("created").isNotNull())
     created_us = F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("created"))
     created_ts = F.least(F.timestamp_micros(created_us), F.col("ts"))
     events = valid.withColumn("created_ts", created_ts).withWatermark("created_ts", delay)
+    # Copies of a record share its time, so their state can go when the watermark passes it.
+    events = events.dropDuplicates([*decode.RECORD_KEY, "created_ts"])
     counts = (
         events.groupBy(F.window("created_ts", "1 minute").alias("w"), "team")
         .agg(F.count(F.lit(1)).alias("tweet_count"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # (U+001C to U+001F), the same set Python's str.split() and str.strip() use.
 SPACE_CHARS = r"\p{IsWhite_Space}\x{1c}-\x{1f}"
 SPACE = f"[{SPACE_CHARS}]"
+UNICODE_SPACE = r"[\p{IsWhite_Space}]"
 NON_SPACE = f"[^{SPACE_CHARS}]"
 
 INTEGER_PATTERN = rf"^{SPACE}*([+-]?[0-9]+){SPACE}*$"

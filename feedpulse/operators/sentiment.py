@@ -64,25 +64,25 @@ SCORE_COLUMNS = ["compound", "positive", "negative", "neutral"]
 VALENCE_SCALE = 1_000_000_000
 
 
+def lexicon_valences(lexicon: DataFrame) -> DataFrame:
+    """One ``valence`` per ``token``, lower-cased and without surrounding white space; of several
+    valences, the smallest, so the choice is repeatable."""
+    tokens = lexicon.select(F.lower(strip_space(F.col("token"))).alias("token"), "valence")
+    return tokens.groupBy("token").agg(F.min("valence").alias("valence"))
+
+
 def scoring_table(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:
     """``token`` (lower case, unique), ``valence`` (NULL when not in the lexicon) and ``kind``.
 
-    Tokens are lower-cased and stripped of surrounding white space; a token listed several
-    times keeps one of its valences (the smallest, so the choice is repeatable). Modifier
-    words are attached by ``kind`` (booster, dampener or negator), added as their own rows when
+    Valences are those of ``lexicon_valences``. Modifier words are attached by ``kind`` (booster, dampener or negator), added as their own rows when
     the lexicon lacks them.
     """
-    lex = (
-        lexicon.select(F.lower(strip_space(F.col("token"))).alias("token"), "valence")
-        .groupBy("token")
-        .agg(F.min("valence").alias("valence"))
-    )
     mods = (
         modifiers.select(F.lower(strip_space(F.col("word"))).alias("token"), "kind")
         .groupBy("token")
         .agg(F.min("kind").alias("kind"))
     )
-    return lex.join(mods, "token", "full_outer")
+    return lexicon_valences(lexicon).join(mods, "token", "full_outer")
 
 
 def load_lexicon(lexicon: DataFrame, modifiers: DataFrame) -> DataFrame:

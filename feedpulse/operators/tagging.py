@@ -31,7 +31,7 @@ def _matches(lower_text: Column, keyword: str, match: str) -> Column:
         return lower_text.contains(F.lit(keyword))
     if match == "word":
         pattern = rf"(?<!{WORD_CHAR}){re.escape(keyword)}(?!{WORD_CHAR})"
-        return F.regexp_like(lower_text, F.lit(pattern))
+        return lower_text.contains(F.lit(keyword)) & F.regexp_like(lower_text, F.lit(pattern))
     raise ValueError(f"unknown match mode {match!r}")
 
 
@@ -45,6 +45,12 @@ def rule_index(text: Column, rules: list[Rule], match: str = "substring") -> Col
     return expr
 
 
+def all_labels(text: Column, rules: list[Rule], match: str = "substring") -> Column:
+    """The labels of all rules that match ``text``, each once, in the order of the rules."""
+    lower_text = F.lower(text)
+    return F.array_distinct(F.array_compact(F.array(*[F.when(_matches(lower_text, r.keyword, match), F.lit(r.label)) for r in rules])))
+
+
 def tag(
     df: DataFrame,
     rules: list[Rule],

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.parsing import json_string
@@ -28,9 +28,11 @@ SCORE_ORDER = ["loaded_at", "batch_id", "line_no"]
 
 
 def latest_tweets(
-    spark: SparkSession, data_dir: str, columns: list[str] = TWEET_COLUMNS, rules: list[Rule] | None = None
+    spark: SparkSession, data_dir: str, columns: list[str] = TWEET_COLUMNS, rules: list[Rule] | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """One tweets row per post id: the newest delivery (record timestamp, then partition, offset).
+    ``extra`` is as for ``tweets_frame``.
 
     Copies of a record are identical, so the per-id pick also removes them; no separate
     shuffle for copies is needed.
@@ -42,6 +44,7 @@ def latest_tweets(
         with_record_key=True,
         distinct=False,
         rules=rules,
+        extra=extra,
     )
     return latest.pick_per_key(tweets, "id", DELIVERY_ORDER, newest=True, columns=columns)
 

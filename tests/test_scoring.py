@@ -133,9 +133,7 @@ def test_exported_lines_read_back_to_the_same_values(spark, data_dir, tmp_path):
 def test_custom_transform_scores_like_the_spark_decoder(spark, sf001):
     custom = {(r["partition"], r["offset"]): tuple(r)[4:] for r in scoring.custom_transform(spark, sf001).collect()}
     native = {(r["partition"], r["offset"]): tuple(r)[4:] for r in scoring.score_tweets(spark, sf001).collect()}
-    shared = set(custom) & set(native)
-    assert len(shared) > 0.95 * len(native)
-    assert all(custom[k] == native[k] for k in shared)
+    assert custom == native
 
 
 def test_classifier_accuracy_on_held_out_posts(spark, sf001, sf01):

@@ -75,3 +75,28 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = new_run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one job, stored like ``stored`` does, and deleted together at the end of
+    a ``with`` block. What leaves the block must not read them: store the result first."""
+
+    def __init__(self, spark: SparkSession, job: str) -> None:
+        self.spark, self.job, self.paths = spark, job, []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = new_run_dir(self.spark, self.job)
+        self.paths.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        context = _context(self.spark)
+        if context is None:  # Spark Connect can't delete files
+            return
+        for path in self.paths:
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)

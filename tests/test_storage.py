@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.time import epoch_seconds_to_ntz, minute_of_ntz
+from feedpulse.session import Scratch, stored
 from feedpulse.sources.tables import read_lexicon_file, rejected_lexicon_lines
 from feedpulse.streaming import storage
 
@@ -40,3 +41,11 @@ def test_unreadable_lexicon_lines_are_returned(spark, tmp_path):
     rejected = {(r.line.split("\t")[0], r.reason) for r in rejected_lexicon_lines(spark, str(path)).collect()}
     assert rejected == {("bad", "valence"), ("alone", "valence"), ("", "token")}
     assert [r.token for r in read_lexicon_file(spark, str(path)).collect()] == ["good"]
+
+
+def test_scratch_tables_are_gone_after_their_block(spark):
+    with Scratch(spark, "test") as scratch:
+        table = scratch.store(spark.range(5))
+        kept = stored(table.where("id > 2"), "test")
+        assert os.path.isdir(scratch.paths[0].removeprefix("file:")) and table.count() == 5
+    assert not os.path.exists(scratch.paths[0].removeprefix("file:")) and kept.count() == 2

@@ -32,7 +32,12 @@ class Encoder:
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]) -> None:
         self.pieces, self.byte_ids = pieces, byte_ids
-        self.longest = max(map(len, pieces))
+        self.endings: dict = {}  # a trie of the pieces from their last character to their first
+        for piece in pieces:
+            node = self.endings
+            for letter in reversed(piece):
+                node = node.setdefault(letter, {})
+            node[""] = True
         self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[bytes, np.ndarray] = {}
 
@@ -54,8 +59,20 @@ class Encoder:
             self.apart[key] = self.merge(left + right) == [left, right]
         return self.apart[key]
 
+    def ending_at(self, word: str, end: int) -> list[int]:
+        """Where the pieces start that end before ``end``, the shortest piece first."""
+        node, found = self.endings.get(word[end - 1], {}), [end - 1]
+        for start in range(end - 2, -1, -1):
+            node = node.get(word[start])
+            if node is None:
+                break
+            if "" in node:
+                found.append(start)
+        return found
+
     def encode_sorted(self, words: list[str]) -> Iterator[list[str]]:
         """The pieces of each word; words that share a beginning should follow each other."""
+        apart = self.apart
         before, last = "", [""]  # last[i]: the last piece of the encoding of the first i characters
         for word in words:
             common = 0
@@ -65,9 +82,9 @@ class Encoder:
                 common += 1
             del last[common + 1 :]
             for end in range(common + 1, len(word) + 1):
-                for start in range(max(end - self.longest, 0), end):
+                for start in reversed(self.ending_at(word, end)):
                     piece = word[start:end]
-                    if (piece in self.pieces or end - start == 1) and (not start or self.stay_apart(last[start], piece)):
+                    if not start or apart.get((last[start], piece)) or self.stay_apart(last[start], piece):
                         last.append(piece)
                         break
             before, at, out = word, len(word), []
@@ -88,8 +105,8 @@ class Encoder:
 
     def encode_words(self, words: list[bytes]) -> list[np.ndarray]:
         """Piece numbers of words given as bytes with spaces in place of marks."""
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
+        if len(self.known) >= REMEMBERED:  # the words at hand include the common ones
+            self.known = {w: self.known[w] for w in words if w in self.known}
         new = {w.decode().replace(" ", MARK): w for w in words if w not in self.known}
         order = sorted(new)
         fresh = {new[w]: np.array(self.ids(p), dtype=np.int32) for w, p in zip(order, self.encode_sorted(order))}

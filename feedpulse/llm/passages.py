@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from feedpulse.llm.buffers import Chunk, prefix_sums, span_hashes, text_chunks, window_hashes
 from feedpulse.llm.documents import identity, without
-from feedpulse.session import stored
+from feedpulse.session import Scratch, stored
 
 ANCHOR_BYTES = 64
 SHARD = 4096
@@ -61,7 +61,8 @@ def drop_repeated_passages(
         raise ValueError(f"width must be over {ANCHOR_BYTES} bytes")
     docs = without(docs, "kept", "removed")
     doc, data = identity(id_column, text_column), F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
-    runs = _merged(_repeated_runs(docs.select(doc.alias("doc"), data.alias("data")), width))
+    with Scratch(docs.sparkSession, "passages") as scratch:
+        runs = stored(_merged(_repeated_runs(docs.select(doc.alias("doc"), data.alias("data")), width, scratch)), "passages")
     removed = F.coalesce("removed", F.array().cast("array<struct<start:int,stop:int>>"))
     if least_words:
         removed = F.filter(removed, lambda r: (r["stop"] - r["start"] >= LONG) | (_whole_words(data, r) >= least_words))
@@ -106,24 +107,24 @@ def _merged(runs: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_runs(docs: DataFrame, width: int) -> DataFrame:
+def _repeated_runs(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """Byte runs of each document in which every string of ``width`` bytes occurs elsewhere."""
-    places = stored(_places(docs, width), "passages")
+    # Found twice rather than stored: most anchors occur once, and their rows need more room than the texts.
+    places = _places(docs, width)
     repeated = places.groupBy("anchor").count().where("count > 1").select("anchor")
-    shared = stored(places.join(repeated, "anchor"), "passages")
+    shared = scratch.store(places.join(repeated, "anchor"))
 
     place = F.struct("doc", "first")
     surroundings = shared.groupBy("anchor", "context").agg(
         F.min(place).alias("one"), F.max(place).alias("other"),
         F.first("at").alias("at"), F.first("last").alias("last"), F.first("first").alias("first"),
     )
-    surroundings = stored(
+    surroundings = scratch.store(
         surroundings.select(
             "anchor", "context", (F.col("one") != F.col("other")).alias("copied"),
             F.col("one.doc").alias("doc"), F.col("one.first").alias("first"),
             (F.col("at") - F.col("first")).alias("before"), (F.col("last") - F.col("first")).alias("more"),
-        ),
-        "passages",
+        )
     )
     copied = surroundings.where("copied").select("anchor", "context")
     whole = shared.join(copied, ["anchor", "context"]).select(
@@ -137,9 +138,7 @@ def _repeated_runs(docs: DataFrame, width: int) -> DataFrame:
     cut = F.transform(
         "cuts", lambda c: c.withField("data", F.substring(F.col("data"), c["first"] + 1, c["more"] + width))
     )
-    texts = stored(
-        docs.join(cuts, "doc").select("doc", F.explode(cut).alias("cut")).select("doc", "cut.*"), "passages"
-    )
+    texts = scratch.store(docs.join(cuts, "doc").select("doc", F.explode(cut).alias("cut")).select("doc", "cut.*"))
     sorted_shards = texts.where(F.col("variants") <= SHARD).repartition("anchor").sortWithinPartitions("anchor")
     schema = T.StructType([docs.schema["doc"], T.StructField("start", T.IntegerType()), T.StructField("stop", T.IntegerType())])
     induced = sorted_shards.mapInArrow(lambda batches: _induced_runs(batches, width), schema)

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.llm.buffers import LOWER, mix, prefix_sums, span_hashes, text_chunks, words
-from feedpulse.operators.components import components
 from feedpulse.llm.documents import identity
-from feedpulse.session import stored
+from feedpulse.operators.components import components
+from feedpulse.session import Scratch, stored
 
 SLOTS = 1 << 20
 """Counters for n-gram frequencies. They only set the global order, so their number bounds what
@@ -54,42 +54,41 @@ def similar_texts(
     """
     texts = docs.select(identity(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
     order = _frequencies(texts, n)
-    sets = stored(
-        _ordered_sets(texts, n, order, percent)
-        .select("*", (F.shiftleft("rank", RANK_BIT) + F.monotonically_increasing_id()).alias("row")).drop("rank"),
-        "similar_texts",
-    )
-    first = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("row").alias("set"))
-    rows = stored(
-        sets.select("row", "doc", "digest", "n_shingles").join(first, ["digest", "n_shingles"], "left")
-        .select("row", "doc", "n_shingles", F.coalesce("set", "row").alias("set")),
-        "similar_texts",
-    )
-    links = _links(texts, sets, rows, n, order, percent)
-    groups = components(links).withColumnRenamed("node", "set")
-    rows = rows.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    smallest = rows.groupBy("component").agg(F.min("doc").alias("least"))
-    return rows.join(smallest, "component").select("doc", "n_shingles", F.col("least.id").alias("component_id"), F.col("least").alias("first"))
+    with Scratch(docs.sparkSession, "similar_texts") as scratch:
+        sets = scratch.store(
+            _ordered_sets(texts, n, order, percent)
+            .select("*", (F.shiftleft("rank", RANK_BIT) + F.monotonically_increasing_id()).alias("row")).drop("rank")
+        )
+        first = sets.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("row").alias("set"))
+        rows = scratch.store(
+            sets.select("row", "doc", "digest", "n_shingles").join(first, ["digest", "n_shingles"], "left")
+            .select("row", "doc", "n_shingles", F.coalesce("set", "row").alias("set"))
+        )
+        links = _links(texts, sets, rows, n, order, percent, scratch)
+        groups = components(links).withColumnRenamed("node", "set")
+        rows = rows.join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))
+        smallest = rows.groupBy("component").agg(F.min("doc").alias("least"))
+        named = rows.join(smallest, "component")
+        return stored(named.select("doc", "n_shingles", F.col("least.id").alias("component_id"), F.col("least").alias("first")), "similar_texts")
 
 
-def _links(texts: DataFrame, sets: DataFrame, rows: DataFrame, n: int, order, percent: int) -> DataFrame:
+def _links(texts: DataFrame, sets: DataFrame, rows: DataFrame, n: int, order, percent: int, scratch: Scratch) -> DataFrame:
     """Links ``(a, b)`` between different sets that connect all sets which similarity connects."""
     # Dealt out once: the aggregation and the join both read this shuffle.
     heads = sets.select("row", F.posexplode("head").alias("position", "gram")).repartition("gram")
     leaders = heads.groupBy("gram").agg(F.min("row").alias("leader"), F.max("row").alias("last")).where("leader < last")
     met = heads.join(leaders.select("gram", "leader"), "gram")
     names = rows.select("row", "set", "n_shingles")
-    met = stored(
+    met = scratch.store(
         met.join(names, "row")
         .join(names.select(F.col("row").alias("leader"), F.col("set").alias("lead"), F.col("n_shingles").alias("n_lead")), "leader")
-        .select("gram", "position", "set", "lead", "n_shingles", "n_lead").distinct(),
-        "similar_texts",
+        .select("gram", "position", "set", "lead", "n_shingles", "n_lead").distinct()
     )
     likely = met.where("set != lead").groupBy(F.col("lead").alias("a"), F.col("set").alias("b"), "n_lead", "n_shingles")
     likely = likely.count().where(_enough_shared("n_lead", "n_shingles", percent))
     pairs = likely.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
-    pairs = stored(pairs, "similar_texts")
-    found = stored(_verified(pairs, texts, rows, n, order, percent), "similar_texts")
+    pairs = scratch.store(pairs)
+    found = scratch.store(_verified(pairs, texts, rows, n, order, percent))
 
     groups = components(found).withColumnRenamed("node", "set")
     apart = met.join(groups, "set", "left").select("gram", "position", "set", "n_shingles", F.coalesce("component", "set").alias("component"))
@@ -99,7 +98,7 @@ def _links(texts: DataFrame, sets: DataFrame, rows: DataFrame, n: int, order, pe
         _first_meetings(apart, percent)
         .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     )
-    return found.unionByName(_verified(stored(rest, "similar_texts"), texts, rows, n, order, percent))
+    return found.unionByName(_verified(scratch.store(rest), texts, rows, n, order, percent))
 
 
 def _first_meetings(apart: DataFrame, percent: int) -> DataFrame:

@@ -183,10 +183,9 @@ def repeated_ids(tweets: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Post ids with more than one tweets row: deliveries, distinct payloads, first and last
     arrival, and the joined rows they produce (deliveries x score rows).
 
-    Payloads are compared through their SHA-256 digest, so the shuffle carries 32 bytes per
-    row instead of the whole JSON text.
+    Payloads are compared by their ``digest``, so that the JSON text doesn't reach a shuffle.
     """
-    per_payload = tweets.groupBy("id", F.unhex(F.sha2(F.col("tweet"), 256)).alias("_digest")).agg(
+    per_payload = tweets.groupBy("id", "digest").agg(
         F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last")
     )
     per_id = (

@@ -72,7 +72,7 @@ def threshold_grid(low: str = "-0.5", high: str = "0.5", step: str = "0.05") ->
 def calibrate_thresholds(pairs: DataFrame, grid: list[float] | None = None) -> DataFrame:
     """The (lo, hi) thresholds, lo <= hi from ``grid``, that make the most (label, compound)
     pairs agree: positive with compound >= hi, negative with compound <= lo, neutral strictly
-    between. Ties go to the narrowest band, then the smallest lo.
+    between. Ties go to the narrowest band, then the smallest lo. Without pairs, ``agreement`` is null.
 
     One pass over the pairs computes, for every grid value g, how many positive pairs are >= g,
     negative pairs <= g, and neutral pairs < g and <= g. Every candidate's agreement follows
@@ -103,5 +103,5 @@ def calibrate_thresholds(pairs: DataFrame, grid: list[float] | None = None) -> D
     return best.select(
         F.get(grid_values, F.col("best.j")).alias("lo"),
         F.get(grid_values, F.col("best.k")).alias("hi"),
-        (-F.col("best.neg_agree") / F.col("total")).alias("agreement"),
+        F.try_divide(-F.col("best.neg_agree"), "total").alias("agreement"),
     )

@@ -159,16 +159,16 @@ def timeseries_histogram(
 
 def sample_scored(tweets: DataFrame, sentiment: DataFrame, n: int = 10, seed: int | None = None) -> DataFrame:
     """``n`` joined rows drawn uniformly without replacement, line feeds removed from the text.
-    A ``seed`` makes the draw depend on the rows alone, so it repeats on any cluster.
+    A ``seed`` makes the draw depend on the rows alone, so it repeats on any cluster. Equal rows are then
+    drawn together, unless ``tweets`` and ``sentiment`` have further columns that tell them apart.
 
     Ordering by a random number and keeping the first ``n`` plans as a top-k: each task keeps
     its own best ``n`` and only those reach the final merge, so no full sort happens.
     """
-    scores = sentiment.select("id", "positive", "neutral", "negative")
-    drawn = F.rand() if seed is None else F.xxhash64(F.lit(seed), "id", "text", "positive", "neutral", "negative")
+    joined = tweets.join(sentiment, "id", "inner")
+    drawn = F.rand() if seed is None else F.xxhash64(F.lit(seed), *joined.columns)
     return (
-        tweets.select("id", "text")
-        .join(scores, "id", "inner")
+        joined
         .select(
             delete_line_feeds(F.col("text")).alias("text"),
             "positive",

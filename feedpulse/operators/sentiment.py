@@ -28,7 +28,7 @@ Rules, per text:
 Plan. Tokenising and the per-text flags (capital difference, position of "but", emphasis)
 are array expressions on the text's own row. Each token is then emitted together with the
 three tokens before it, so that every token row carries its whole context; lexicon lookups
-are hash joins against the lexicon; and the final valence of each token is
+are hash joins against the lexicon, of which only tokens with a valence pass more than the first; and the final valence of each token is
 computed independently. The lexicon joins are left to the optimizer: Catalyst broadcasts the
 lexicon when its estimated size is under the broadcast threshold, and adaptive execution
 checks the measured size again at run time, so a lexicon too large to broadcast falls back to
@@ -141,6 +141,7 @@ def _token_rows(docs: DataFrame, keys: list[str], text_col: str) -> DataFrame:
     with it, so each token row is built in linear time and carries only its own context.
     """
     with_tokens = docs.select(*keys, raw_tokens(F.col(text_col)).alias("_toks"), emphasis(F.col(text_col)).alias("_e"))
+    with_tokens = with_tokens.withColumn("_n", F.coalesce(F.size("_toks"), F.lit(0)))
     t, n = F.col("_toks"), F.size(F.col("_toks"))
     n_upper = F.size(F.filter(t, _is_upper))
     is_but = F.transform(
@@ -154,15 +155,16 @@ def _token_rows(docs: DataFrame, keys: list[str], text_col: str) -> DataFrame:
     flags = with_tokens.select(
         *keys,
         "_e",
+        "_n",
         ((n_upper > 0) & (n_upper < n)).alias("_capdiff"),
         (F.array_position(is_but, True) - 1).alias("_but"),
         F.arrays_zip(
             t.alias("_r0"), shifted(1).alias("_r1"), shifted(2).alias("_r2"), shifted(3).alias("_r3")
         ).alias("_ctx"),
     )
-    rows = flags.select(*keys, "_e", "_capdiff", "_but", F.posexplode_outer("_ctx").alias("_pos", "_c"))
+    rows = flags.select(*keys, "_e", "_n", "_capdiff", "_but", F.posexplode_outer("_ctx").alias("_pos", "_c"))
     return rows.select(
-        *keys, "_e", "_capdiff", "_but", "_pos", *[F.col(f"_c._r{d}").alias(f"_r{d}") for d in range(4)]
+        *keys, "_e", "_n", "_capdiff", "_but", "_pos", *[F.col(f"_c._r{d}").alias(f"_r{d}") for d in range(4)]
     ).withColumn("_t0", clean_token(F.col("_r0")))
 
 
@@ -240,21 +242,22 @@ def score_texts(docs: DataFrame, keys: list[str], text_col: str, table: DataFram
     NULL text keeps its row and scores four zeros.
     """
     rows = _base_valence(_lookup(_token_rows(docs, keys, text_col), table, 0))
+    # Most tokens have no valence and only count. The first one stays in any case and stands for the text.
+    rows = rows.where(F.col("_nz") | (F.coalesce("_pos", F.lit(0)) == 0))
     for d in (1, 2, 3):
         rows = _lookup(rows, table, d, only_if=F.col("_nz"))
     rows = _with_token_valence(rows)
     # Valences as whole numbers of 1e-9: exact, order-independent sums in 64-bit
     # integers (decimal sums of this width would fall back to arbitrary-precision objects).
     scaled = F.round(F.col("_v") * F.lit(VALENCE_SCALE)).cast("bigint")
-    per_token = rows.select(*keys, "_e", "_pos", scaled.alias("_vd"))
+    per_token = rows.select(*keys, "_e", "_n", scaled.alias("_vd"))
     vcol = F.col("_vd")
     one = F.lit(VALENCE_SCALE)
-    sums = per_token.groupBy(*keys, "_e").agg(
-        F.count("_pos").alias("_n"),
+    sums = per_token.groupBy(*keys, "_e", "_n").agg(
         F.sum(vcol).alias("_sum"),
         F.sum(F.when(vcol > 0, vcol + one).otherwise(F.lit(0))).alias("_pm"),
         F.sum(F.when(vcol < 0, one - vcol).otherwise(F.lit(0))).alias("_nm"),
-        F.count_if(vcol == 0).alias("_zeros"),
+        (F.col("_n") - F.count_if(vcol != 0)).alias("_zeros"),
     )
     return sums.select(*keys, *_final_scores()).fillna(0.0, SCORE_COLUMNS)
 

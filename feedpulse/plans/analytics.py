@@ -161,7 +161,8 @@ def orphan_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids delivered more than once, with payload variety and joined-row impact."""
-    tweets = tweets_frame(spark, data_dir, columns=["id", "ts", "tweet"])
+    digest = {"digest": F.unhex(F.sha2("tweet", 256))}
+    tweets = tweets_frame(spark, data_dir, extra=digest, columns=["id", "ts", "digest"])
     return analytics.repeated_ids(tweets, sentiment_frame(spark, data_dir, columns=SCORE_ID_COLUMNS))
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.operators import classifier, labels
-from feedpulse.plans.analytics import latest_tweets
+from feedpulse.operators import classifier, labels, latest
+from feedpulse.plans.analytics import DELIVERY_ORDER
 from feedpulse.plans.loads import LOAD_TWEET_SENTIMENT_SQL, sentiment_frame, tweets_frame
 from feedpulse.plans.scoring import lexicon_table
 from feedpulse.session import materialize
@@ -37,8 +37,10 @@ def labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training examples: consensus labels (ties left out) with the text of their post's
     newest delivery and its lexicon scores."""
     consensus = consensus_labels(spark, data_dir).filter(F.col("label") != "tie")
-    posts = latest_tweets(spark, data_dir, ["id", "text"]).filter(F.col("text").isNotNull())
-    examples = posts.join(consensus.select(F.col("post_id").alias("id"), "label"), "id")
+    rows = tweets_frame(spark, data_dir, columns=["id", "text", "timestamp"], with_record_key=True, distinct=False)
+    # The few labelled posts are found first, so that no other text reaches a shuffle of its own.
+    rows = rows.join(consensus.select(F.col("post_id").alias("id"), "label"), "id")
+    examples = latest.pick_per_key(rows, "id", DELIVERY_ORDER, columns=["id", "text", "label"]).filter(F.col("text").isNotNull())
     return classifier.with_lexicon_features(examples, ["id"], lexicon_table(spark, data_dir))
 
 

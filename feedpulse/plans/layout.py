@@ -13,9 +13,9 @@ from feedpulse.plans.loads import load_tweet_sentiment, load_tweets, sentiment_f
 from feedpulse.session import new_run_dir
 
 
-def bucket_count(spark: SparkSession) -> int:
-    """Buckets for clustered tables: the session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+BUCKETS = 64
+"""Buckets of a clustered table, unless a job is told otherwise. A bucket is one file and one task of a join:
+on large tables, choose so many that a bucket has a few hundred megabytes."""
 
 
 def write_bucketed(df: DataFrame, name: str, path: str, buckets: int, key: str = "id") -> DataFrame:
@@ -36,18 +36,17 @@ def write_bucketed(df: DataFrame, name: str, path: str, buckets: int, key: str =
     return df.sparkSession.table(name)
 
 
-def cluster_tables_by_id(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+def cluster_tables_by_id(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> DataFrame:
     """Store tweets and tweet_sentiment bucketed and sorted by post id in matching layouts, and
     join them from storage; equal bucketing lets the join run bucket by bucket, with no shuffle.
 
     Returns the joined rows (the same rows as ``tweet_scores``).
     """
-    n = buckets or bucket_count(spark)
     run = new_run_dir(spark, "cluster_tables_by_id")
     suffix = uuid.uuid4().hex[:12]
-    tweets = write_bucketed(tweets_frame(spark, data_dir), f"tweets_by_id_{suffix}", f"{run}/tweets", n)
+    tweets = write_bucketed(tweets_frame(spark, data_dir), f"tweets_by_id_{suffix}", f"{run}/tweets", buckets)
     scores = write_bucketed(
-        sentiment_frame(spark, data_dir), f"tweet_sentiment_by_id_{suffix}", f"{run}/tweet_sentiment", n
+        sentiment_frame(spark, data_dir), f"tweet_sentiment_by_id_{suffix}", f"{run}/tweet_sentiment", buckets
     )
     return reports.tweet_scores(tweets, scores)
 

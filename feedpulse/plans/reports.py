@@ -72,5 +72,5 @@ def timeseries_histogram_by_created(spark: SparkSession, data_dir: str) -> DataF
 
 def sample_scored_tweets(spark: SparkSession, data_dir: str, n: int = 10, seed: int | None = None) -> DataFrame:
     """Ten random joined posts: text without line feeds, then positive, neutral, negative."""
-    tweets = tweets_frame(spark, data_dir, columns=["id", "text"])
+    tweets = tweets_frame(spark, data_dir, columns=["id", "text"], with_record_key=True)
     return reports.sample_scored(tweets, sentiment_frame(spark, data_dir), n, seed)

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from feedpulse.functions.numbers import format_count, legacy_count_value, sentiment_bucket
-from feedpulse.operators import decode, labels, sentiment
+from feedpulse.operators import decode, labels, reports, sentiment
 from feedpulse.operators.rules import preset_rules
 from feedpulse.operators.tagging import tag
 
@@ -163,3 +163,16 @@ def test_lexicon_file_and_namespace(spark, tmp_path):
     names = create_namespace(spark, "feedpulse_case_ns", str(tmp_path / "db"), reset=True)
     assert [spark.table(n).count() for n in names] == [0, 0]
     assert spark.table(names[0]).columns[-1] == "created"
+
+
+def test_thresholds_without_pairs(spark):
+    row = labels.calibrate_thresholds(spark.createDataFrame([], "label string, compound double")).first()
+    assert row.agreement is None
+
+
+def test_seeded_sample_draws_equal_rows_one_by_one(spark):
+    # Posts made up for the test: one text delivered fifty times, and fifty others.
+    posts = spark.createDataFrame([(i % 51 if i > 49 else 0, "go" if i < 50 else f"go {i}", i) for i in range(100)], "id long, text string, offset long")
+    scores = spark.createDataFrame([(i, 0.5, 0.5, 0.0) for i in range(51)], "id long, positive double, neutral double, negative double")
+    drawn = [reports.sample_scored(posts, scores, 20, seed).where("text = 'go'").count() for seed in range(5)]
+    assert all(3 <= n <= 17 for n in drawn)

@@ -116,19 +116,17 @@ def _repeated_runs(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
 
     place = F.struct("doc", "first")
     surroundings = shared.groupBy("anchor", "context").agg(
-        F.min(place).alias("one"), F.max(place).alias("other"),
-        F.first("at").alias("at"), F.first("last").alias("last"), F.first("first").alias("first"),
+        F.min(place).alias("one"), F.max(place).alias("other"), F.first("before").alias("before"), F.first("more").alias("more"),
     )
     surroundings = scratch.store(
         surroundings.select(
             "anchor", "context", (F.col("one") != F.col("other")).alias("copied"),
-            F.col("one.doc").alias("doc"), F.col("one.first").alias("first"),
-            (F.col("at") - F.col("first")).alias("before"), (F.col("last") - F.col("first")).alias("more"),
+            F.col("one.doc").alias("doc"), F.col("one.first").alias("first"), "before", "more",
         )
     )
     copied = surroundings.where("copied").select("anchor", "context")
     whole = shared.join(copied, ["anchor", "context"]).select(
-        "doc", F.col("first").alias("start"), (F.col("last") + width).alias("stop")
+        "doc", F.col("first").alias("start"), (F.col("first") + F.col("more") + width).alias("stop")
     )
 
     varied = surroundings.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
@@ -146,18 +144,20 @@ def _repeated_runs(docs: DataFrame, width: int, scratch: Scratch) -> DataFrame:
 
 
 def _places(docs: DataFrame, width: int) -> DataFrame:
-    """A row for each anchor of each document: the windows that start in [first, last] share the
-    anchor at byte ``at``; ``context`` is a hash of all bytes that these windows cover."""
+    """A row for each anchor of each document: the window that starts at ``first`` and the ``more`` after
+    it share the anchor, which stands ``before`` bytes behind ``first``; ``context`` is a hash of all
+    bytes that these windows cover."""
     schema = T.StructType(
         [docs.schema["doc"]]
         + [T.StructField(c, T.LongType()) for c in ("anchor", "context")]
-        + [T.StructField(c, T.IntegerType()) for c in ("at", "first", "last")]
+        + [T.StructField(c, T.IntegerType()) for c in ("first", "before", "more")]
     )
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in text_chunks(batch.column("data")):
-                rows, numbers = anchors(chunk, width)
+                rows, (anchor, context, at, first, last) = anchors(chunk, width)
+                numbers = anchor, context, first, at - first, last - first
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc").take(pa.array(rows + chunk.first)), *map(pa.array, numbers)], schema.names
                 )

@@ -1,9 +1,10 @@
 """Exact search for the vectors with the highest inner products, by elimination with pivots.
 
-The distances of all vectors to a few pivots are computed once. By the triangle inequality they
-bound the distance between a query and a vector from below, hence their inner product from above.
-A query looks at vectors in the order of that bound and stops when no bound that is left reaches
-its k-th best score.
+Pivots are vectors of the table. A vector's distances to all of them together fix the part of it
+that lies in their span, and how long the rest is; each block of vectors computes both once. A query
+and a vector are closest if their rests point the same way, which bounds their distance from below
+and their inner product from above, tighter than any single pivot does. A query looks at vectors in
+the order of that bound and stops when no bound that is left reaches its k-th best score.
 """
 
 from __future__ import annotations
@@ -20,7 +21,12 @@ from feedpulse.llm.vectors import blocks_with_probes, is_finite, matrix
 BLOCK = 8192
 """Vectors that one task holds at a time; each query visits every block."""
 
-PIVOTS, PIVOT_SAMPLE = 16, 1024
+PIVOT_SHARE, PIVOT_SAMPLE = 0.75, 1024
+"""Pivots for each dimension, and how many vectors they are chosen from. They steer the search alone;
+results are the same with any."""
+
+STEP = 128
+"""Vectors that a query looks at before it compares its k-th best score with the bounds again."""
 
 
 def top_k(
@@ -62,21 +68,45 @@ def top_k(
 
 
 def _pivots(sample: list[np.ndarray]) -> dict[int, np.ndarray]:
-    """By vector length, vectors of the sample that lie far from each other."""
-    pivots = {}
+    """By vector length, an orthonormal basis of the pivots' span. Each pivot is the vector of the
+    sample that accounts for most of what the pivots before it leave of the others."""
+    bases = {}
     for width in {len(v) for v in sample}:
         rows = np.array([v for v in sample if len(v) == width])
-        chosen = [int(np.argmax((rows * rows).sum(axis=1)))]
-        far = np.full(len(rows), np.inf)
-        while len(chosen) < min(PIVOTS, len(rows)):
-            far = np.minimum(far, ((rows - rows[chosen[-1]]) ** 2).sum(axis=1))
-            chosen.append(int(np.argmax(far)))
-        pivots[width] = rows[chosen]
-    return pivots
-
-
-def _distances(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.stack([((rows - p) ** 2).sum(axis=1) for p in pivots], axis=1))
+        rows = rows / np.maximum(np.abs(rows).max(), 1)
+        products = rows @ rows.T  # of what is left of the vectors
+        least, chosen = 1e-9 * products.diagonal().max(), []
+        while len(chosen) < PIVOT_SHARE * width:
+            size = products.diagonal()
+            gain = np.where(size > least, (products**2).sum(axis=0) / np.maximum(size, least or 1), 0)
+            best = int(np.argmax(gain))
+            if not gain[best]:
+                break
+            chosen.append(best)
+            products = products - np.outer(products[best], products[best]) / size[best]
+        bases[width] = np.linalg.qr(rows[chosen].T)[0]
+    return bases
+
+
+def _parts(rows: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The coordinates of each vector in the pivots' span, and the length of what lies outside."""
+    inside = rows @ basis
+    return inside, np.linalg.norm(rows - inside @ basis.T, axis=1)
+
+
+def _search(rows: np.ndarray, query: np.ndarray, bound: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+    """The ``k`` best scores with their positions, ties in order of position, and how many vectors
+    were looked at. Vectors with a bound of minus infinity take no part."""
+    order = np.argsort(-bound)
+    best = np.zeros((0, 2))
+    for at in range(0, len(order), STEP):
+        some = order[at : at + STEP]
+        some = some[bound[some] >= (best[-1, 0] if len(best) == k else np.finfo(float).min)]
+        if not len(some):
+            return best, at
+        best = np.concatenate([best, np.stack([rows[some] @ query, some], axis=1)])
+        best = best[np.lexsort((best[:, 1], -best[:, 0]))[:k]]
+    return best, len(order)
 
 
 def _best(batches: Iterator[pa.RecordBatch], pivots: dict[int, np.ndarray], k: int) -> Iterator[pa.RecordBatch]:
@@ -86,28 +116,19 @@ def _best(batches: Iterator[pa.RecordBatch], pivots: dict[int, np.ndarray], k: i
         if table is not seen:
             seen, rows = table, matrix(table["vector"])
             # Rows are in the order of their ids, so the smaller position wins a tie.
-            own = pivots.get(rows.shape[1], rows[:1])
-            table_distances, norms = _distances(rows, own), (rows * rows).sum(axis=1)
+            basis = pivots.get(rows.shape[1], np.zeros((rows.shape[1], 0)))
+            (inside, outside), sizes = _parts(rows, basis), np.linalg.norm(rows, axis=1)
             names = table["id"].combine_chunks()
             positions: dict = {}
             for i, name in enumerate(names.to_pylist()):
                 positions.setdefault(name, []).append(i)
-        queries = matrix(probes.column("vector"))
+        queries, names_asked = matrix(probes.column("vector")), probes.column("id").to_pylist()
         found: list[tuple[int, int, int]] = []
-        for number, (query, name) in enumerate(zip(queries, probes.column("id").to_pylist())):
-            least = np.abs(table_distances - _distances(query[None], own)).max(axis=1)
-            square = norms + query @ query
-            bound = (square - least * least) / 2 + 1e-9 * square + 0.5
-            bound[positions.get(name, [])] = -np.inf
-            order = np.argsort(-bound)
-            best = np.zeros((0, 2))
-            for at in range(0, len(order), 1024):
-                if bound[order[at]] == -np.inf or len(best) == k and bound[order[at]] < best[-1, 0]:
-                    break
-                some = order[at : at + 1024]
-                some = some[bound[some] > -np.inf]
-                best = np.concatenate([best, np.stack([rows[some] @ query, some], axis=1)])
-                best = best[np.lexsort((best[:, 1], -best[:, 0]))[:k]]
+        for number, (query, within, rest) in enumerate(zip(queries, *_parts(queries, basis))):
+            # Scores are whole numbers, so half of one covers rounding, with a share for very long vectors.
+            bound = inside @ within + outside * rest + 1e-9 * np.linalg.norm(query) * sizes + 0.5
+            bound[positions.get(names_asked[number], [])] = -np.inf
+            best, _ = _search(rows, query, bound, k)
             found += [(number, int(i), int(score)) for score, i in best]
         at, i, score = (pa.array([f[c] for f in found], pa.int64()) for c in range(3))
         yield pa.RecordBatch.from_arrays([probes.column("id").take(at), names.take(i), score], ["query_id", "id", "score"])

@@ -57,6 +57,28 @@ def test_top_scores_equal_brute_force(spark, monkeypatch, block):
     assert sorted(map(tuple, got)) == want
 
 
+def test_pivots_rule_out_most_vectors(spark, sf01):
+    table = spark.read.parquet(f"{sf01}/embeddings.parquet").orderBy("vec_id").collect()
+    rows = np.array([np.floor(np.array(r.embedding, dtype=np.float64) * 1024) for r in table if usable(r.embedding)])
+    basis = top_k._pivots(list(rows[::3]))[rows.shape[1]]
+    inside, outside = top_k._parts(rows, basis)
+    seen = 0
+    for i in range(0, len(rows), 20):
+        scores = rows @ rows[i]
+        bound = inside @ inside[i] + outside * outside[i] + 0.5
+        assert (scores <= bound).all()
+        best, looked_at = top_k._search(rows, rows[i], bound, 10)
+        assert best[:, 1].tolist() == np.lexsort((np.arange(len(rows)), -scores))[:10].tolist()
+        seen += looked_at
+    assert seen < 0.4 * len(rows) * len(rows[::20])
+
+
+@pytest.mark.parametrize("rows", [np.zeros((3, 4)), np.ones((5, 4)), np.eye(4)[:1]])
+def test_pivots_of_few_or_equal_vectors(rows):
+    basis = top_k._pivots(list(rows))[4]
+    assert basis.shape == (4, min(int(rows.any()), 1))
+
+
 def test_empty_tables(spark):
     df = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert top_k.top_k(df, F.lit(True)).count() == 0

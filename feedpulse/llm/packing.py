@@ -1,8 +1,9 @@
 """Packing of documents into training sequences of several permitted lengths, by best fit.
 
-A document goes into the open sequence that it fills best. If it fits none, a sequence opens in
-the length that costs least per unit of text still to be packed, and at the end every sequence
-shrinks to the shortest permitted length that holds its contents.
+A document goes into the open sequence that it fills best. If it fits none, a sequence opens for it.
+Each permitted length is tried with the documents that are still to come, largest first, and the one
+that costs least per unit of text it would hold is opened. At the end every sequence shrinks to the
+shortest permitted length that holds its contents.
 """
 
 from __future__ import annotations
@@ -86,13 +87,14 @@ def best_fit(sizes: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndar
     filled: list[int] = []
     held: list[int] = []
     left = int(sizes.sum())
+    falling = (-sizes).tolist()
     for i, size in enumerate(sizes.tolist()):
         at = bisect_left(rooms, (size, -1))
         if at < len(rooms):
             room, number = rooms.pop(at)
         else:
             fitting = lengths[bisect_left(lengths, size) :]
-            room = min(fitting, key=lambda c: ((c + OVERHEAD) / min(c, max(left, 1)), c))
+            room = min(fitting, key=lambda c: ((c + OVERHEAD) / max(_held(falling, i, c), 1), c))
             number = len(filled)
             filled.append(0)
             held.append(0)
@@ -105,3 +107,13 @@ def best_fit(sizes: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndar
             rooms.pop(0)
     final = np.array(lengths)[np.searchsorted(lengths, filled)] if filled else np.zeros(0, dtype=np.int64)
     return sequence, position, final[sequence]
+
+
+def _held(falling: list[int], first: int, room: int) -> int:
+    """How much a new sequence would hold if it took piece ``first`` and then, again and again, the
+    largest later piece that fits. ``falling`` has the sizes of all pieces, negated, in rising order."""
+    left, at = room, first
+    while at < len(falling) and falling[at]:
+        left += falling[at]
+        at = bisect_left(falling, -left, at + 1)
+    return room - left

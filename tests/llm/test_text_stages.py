@@ -69,6 +69,45 @@ def test_best_fit_fills_gaps():
     assert set(capacity) == {100}
 
 
+def total_length(sizes: list[int], opened: list[int], permitted: list[int]) -> int:
+    """The length of all sequences after each shrinks to the shortest permitted one."""
+    sizes = sorted(sizes, reverse=True)
+    sequence, _, _ = packing.best_fit(np.array(sizes), opened)
+    filled = Counter()
+    for number, size in zip(sequence.tolist(), sizes):
+        filled[number] += size
+    return sum(min(x for x in permitted if x >= n) for n in filled.values())
+
+
+def test_shorter_sequences_open_where_they_waste_less():
+    rng = random.Random(9)
+    sizes, lengths = [rng.randrange(3000, 9000) for _ in range(5000)], [10_000, 15_000, 18_000]
+    joint, longest = (total_length(sizes, opened, lengths) for opened in (lengths, lengths[-1:]))
+    assert joint < 1.01 * sum(sizes) < 1.03 * sum(sizes) < longest
+
+
+def least_length(sizes: list[int], lengths: list[int]) -> int:
+    """The shortest total over all ways to divide the pieces into sequences."""
+
+    def divide(left: list[int], filled: list[int]) -> int:
+        if not left:
+            return sum(min(x for x in lengths if x >= n) for n in filled)
+        ways = [[*filled[:i], n + left[0], *filled[i + 1 :]] for i, n in enumerate(filled) if n + left[0] <= lengths[-1]]
+        return min(divide(left[1:], way) for way in [*ways, [*filled, left[0]]])
+
+    return divide(sizes, [])
+
+
+def test_packing_comes_close_to_the_best_division():
+    rng, found, best = random.Random(10), 0, 0
+    for _ in range(60):
+        sizes, lengths = [rng.randrange(1, 18_000) for _ in range(7)], [6_000, 10_000, 18_000]
+        own, least = total_length(sizes, lengths, lengths), least_length(sizes, lengths)
+        assert least <= own <= 1.5 * least
+        found, best = found + own, best + least
+    assert found < 1.08 * best
+
+
 def best_path(scores: np.ndarray) -> float:
     best = scores[0].copy()
     for row in scores[1:]:

@@ -258,15 +258,20 @@ def approx_distinct_authors_per_team(tweets: DataFrame, rsd: float = 0.01) -> Da
     )
 
 
-def approx_compound_quantiles_per_team(joined: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Per team over joined rows: exact row count and approximate median and 90th percentile.
+def approx_compound_quantiles_per_team(tweets: DataFrame, sentiment: DataFrame) -> DataFrame:
+    """Per team over joined rows: their number ``n``, and the median and 90th percentile of compound.
 
-    ``percentile_approx`` keeps a bounded sketch per team and merges partial sketches, so a team
-    holding most rows costs no more memory than a small one; rank error is at most n/accuracy.
+    Rows are counted per team and compound before they are ranked, so an id that both sides repeat
+    costs its own rows and not their product. Scores have four decimals, which leaves a team at most
+    20,001 values to rank; a scorer with more decimals gives more, and the same results. The values
+    are those at rank ``ceil(p * n)``, without interpolation.
     """
-    q = F.percentile_approx("compound", [0.5, 0.9], accuracy)
-    return (
-        joined.groupBy("team")
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-        .select("team", "n", F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90"))
-    )
+    counts = joined_counts(tweets, sentiment, {"team": F.col("team")}, {"compound": F.col("compound")})
+    team = Window.partitionBy("team")
+    upto = F.sum("n").over(team.orderBy("compound").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = counts.select("team", "compound", F.sum("n").over(team).alias("total"), upto.alias("upto"))
+
+    def value_at(percent: int) -> Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("total") * percent, F.col("compound")))
+
+    return ranked.groupBy("team").agg(F.max("total").alias("n"), value_at(50).alias("q50"), value_at(90).alias("q90"))

@@ -136,10 +136,10 @@ def approx_distinct_authors_per_team(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_compound_quantiles_per_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile of compound per team over joined rows."""
+    """Median and 90th percentile of compound per team over joined rows."""
     tweets = tweets_frame(spark, data_dir, columns=["id", "team"])
-    joined = tweets.join(sentiment_frame(spark, data_dir, columns=SCORE_COMPOUND_COLUMNS), "id")
-    return analytics.approx_compound_quantiles_per_team(joined)
+    scores = sentiment_frame(spark, data_dir, columns=SCORE_COMPOUND_COLUMNS)
+    return analytics.approx_compound_quantiles_per_team(tweets, scores)
 
 
 def arrival_lag_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

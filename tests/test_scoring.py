@@ -9,6 +9,7 @@ import string
 
 from pyspark.sql import functions as F
 
+from feedpulse.operators import analytics as operators
 from feedpulse.plans import analytics, scoring
 
 import brute
@@ -114,6 +115,17 @@ def test_approximate_reports_are_within_bounds(spark, data_dir):
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n), (r["team"], p)
 
 
+def test_quantiles_of_a_repeated_id_need_no_pairs(spark):
+    """One id with 60,000 deliveries and as many scores has 3.6 billion joined rows."""
+    many = spark.range(60_000)
+    one = spark.createDataFrame([(2, "Nets"), (3, "Nets"), (3, "Hawks"), (4, None), (5, "Heat")], "id long, team string")
+    tweets = many.select(F.lit(1).cast("long").alias("id"), F.lit("Hawks").alias("team")).unionByName(one)
+    scores = spark.createDataFrame([(2, -0.5), (3, 0.25), (3, 0.75), (4, 0.0), (6, 1.0)], "id long, compound double")
+    scores = scores.unionByName(many.select(F.lit(1).cast("long").alias("id"), (F.col("id") % 10 / 10).alias("compound")))
+    got = {tuple(r) for r in operators.approx_compound_quantiles_per_team(tweets, scores).collect()}
+    assert got == {("Hawks", 60_000**2 + 2, 0.4, 0.8), ("Nets", 3, 0.25, 0.75), (None, 1, 0.0, 0.0)}
+
+
 def test_exported_lines_read_back_to_the_same_values(spark, data_dir, tmp_path):
     from feedpulse.operators.score_lines import parse_score_lines
     from feedpulse.plans import loads

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.parsing import json_string
-from feedpulse.operators import analytics, latest, reports
+from feedpulse.operators import analytics, history, latest, reports
 from feedpulse.operators.decode import TWEET_COLUMNS, doc_path
 from feedpulse.operators.rules import Rule, keyword_columns
 from feedpulse.operators.score_lines import SENTIMENT_COLUMNS
@@ -60,6 +60,12 @@ def latest_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_tweets(spark, data_dir)
 
 
+def post_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each post with the time it was valid, for reports as of a past moment."""
+    columns = ["id", "timestamp", "text", "retweet_count"]
+    return history.post_history(tweets_frame(spark, data_dir, columns=columns, with_record_key=True))
+
+
 def latest_score_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment table reduced to the newest score of each post (replace-on-key)."""
     return latest_scores(spark, data_dir)

@@ -22,7 +22,7 @@ from feedpulse.plans.loads import team_rules
 from feedpulse.plans.scoring import lexicon_table
 from feedpulse.session import new_run_dir
 from feedpulse.sources import feed_stream, read_feed, read_modifiers, score_line_stream, table_files
-from feedpulse.streaming import application, loads, reports, storage
+from feedpulse.streaming import application, loads, overdue, reports, storage
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +161,15 @@ def stream_watermarked_windows(spark: SparkSession, data_dir: str, run_dir: str
     return storage.read_appended(spark, f"{run}/windows", reports.MINUTE_COUNT_SCHEMA)
 
 
+def stream_overdue_scores(
+    spark: SparkSession, data_dir: str, run_dir: str | None = None, wait: dt.timedelta = dt.timedelta(minutes=10)
+) -> DataFrame:
+    """The posts whose score hasn't come within ``wait``, to notice a stuck scorer."""
+    run = run_dir or new_run_dir(spark, "stream_overdue_scores")
+    _finish(overdue.start_score_waits(_feed(spark, data_dir), _score_lines(spark, data_dir), run, f"{run}/checkpoint"))
+    return overdue.overdue_posts(spark, run, wait)
+
+
 def live_report_views(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """The time-series view, kept current while posts and scores stream into their tables."""
     run = run_dir or new_run_dir(spark, "live_report_views")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedpulse.operators import analytics as analytics_operators
 from feedpulse.plans import analytics, loads, reports, scoring
 from feedpulse.sources import read_lexicon, read_modifiers, read_tag_rules
-from feedpulse.streaming import jobs
+from feedpulse.streaming import jobs, overdue, storage
 
 
 def rows(df, columns=None):
@@ -157,3 +157,28 @@ def test_application(spark, odd, tmp_path):
     assert rows(spark.table("feed_run.rejected_records"), ["offset", "reason"]) == rows(loads.rejected_records(spark, odd), ["offset", "reason"])
     assert spark.table("feed_run.tweet_scores").count() == sum(r.tweet_count for r in got.collect())
     assert spark.table("feed_run.sentiment_histogram").count() > 1
+
+
+@pytest.mark.parametrize("size", ["sf0001", "odd"])
+def test_overdue_scores(spark, size, tmp_path, request):
+    data_dir, wait = request.getfixturevalue(size), dt.timedelta(minutes=10)
+    got = run_in_two_parts(spark, data_dir, tmp_path, jobs.stream_overdue_scores)
+    first, scored = {}, collections.defaultdict(list)
+    for t in sorted(brute.load_tweets(data_dir, keep_record=True), key=lambda t: (t["timestamp"], t["partition"], t["offset"])):
+        first.setdefault(t["id"], t)
+    for s in brute.score_lines(data_dir, keep_loaded_at=True)[0]:
+        scored[s["id"]].append(s["loaded_at"].replace(tzinfo=None))
+    in_time = lambda t: any(at <= t["timestamp"] + wait for at in scored[t["id"]])
+    want = {(i, t["timestamp"]) for i, t in first.items() if t["text"] is not None and not in_time(t)}
+    assert 0 < len(want) < len(first) and rows(got) == collections.Counter(want)
+
+
+def test_waits_end_after_ten_minutes(spark, tmp_path):
+    # Rows made up for the test: scores at the last moment, a microsecond later, before the post, and never.
+    noon, out = dt.datetime(2026, 4, 18, 12), str(tmp_path)
+    late = {1: 600_000_000, 2: 600_000_001, 3: -5_000_000, 4: None}
+    waits = [(i, (noon, 0, i, True), None if us is None else noon + dt.timedelta(microseconds=us)) for i, us in late.items()]
+    waits += [(5, (noon, 0, 5, False), None), (6, None, noon), (7, (noon + dt.timedelta(hours=1), 0, 7, True), None)]
+    storage.write_ranges(spark.createDataFrame(waits, overdue.WAITS), f"{out}/score_waits", 0, [0])
+    assert {r.id for r in overdue.overdue_posts(spark, out).collect()} == {2, 4, 7}
+    assert {r.id for r in overdue.overdue_posts(spark, out, now=noon + dt.timedelta(minutes=30)).collect()} == {2, 4}

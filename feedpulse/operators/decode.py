@@ -75,8 +75,13 @@ def evaluate_once(df: DataFrame, name: str, expr: Column) -> DataFrame:
     it (predicate pushdown substitutes the alias). For the JSON parse that would mean parsing
     each record once per use. A one-element ``inline`` is a Generate node, which the optimizer
     does not see through, so the parse stays in one place and the rest read its result.
+
+    The expression stands in a projection below ``inline``, because only projections change the
+    estimated size of a table. A VARIANT counts as 2 KB: if making it didn't add them, dropping it
+    would leave an estimate of a few percent, and joins would broadcast millions of posts.
     """
-    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+    once = f"_{name}_once"
+    return df.withColumn(once, expr).select(*df.columns, F.inline(F.array(F.struct(F.col(once).alias(name)))))
 
 
 def derive_tweet_columns(valid: DataFrame, rules: list[Rule] | None, match: str = "substring") -> DataFrame:

@@ -70,3 +70,16 @@ def test_a_hot_post_id_is_counted_without_building_its_pairs(spark):
     assert got == {"Lakers": "4,000,000", "Heat": "1"}
     plan = executed_plan(ops.tweets_per_team(tweets, scores))
     assert "HashAggregate" in plan
+
+
+def test_the_parsed_payload_does_not_shrink_the_size_that_joins_are_planned_by(spark):
+    from feedpulse.operators import decode
+    from feedpulse.operators.rules import preset_rules
+
+    size = lambda df: int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    records = spark.range(1000).selectExpr(
+        "cast(null as binary) key", "cast(concat(id, '\\t', '{}') as binary) value", "'t' topic", "0 partition",
+        "id offset", "timestamp '2026-01-01' timestamp", "0 timestampType",
+    )
+    posts = decode.tweets_with_record_key(records, preset_rules(), columns=["id", "text"])
+    assert size(posts) > size(records) / 10

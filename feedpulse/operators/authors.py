@@ -47,7 +47,7 @@ def citations(posts: DataFrame) -> DataFrame:
     ``posts`` has one row per ``id`` with its ``author_id`` and ``linked_ids``."""
     links = posts.select(F.col("author_id").alias("author"), F.explode("linked_ids").alias("id")).distinct()
     cited = posts.select("id", F.col("author_id").alias("cited"))
-    return links.join(cited, "id").where("author != cited").select("author", "cited").distinct()
+    return links.hint("merge").join(cited, "id").where("author != cited").select("author", "cited").distinct()
 
 
 def influential_authors(posts: DataFrame, precision: float = 2e-4) -> DataFrame:
@@ -58,17 +58,20 @@ def influential_authors(posts: DataFrame, precision: float = 2e-4) -> DataFrame:
     still to come is then below that part of each rank. The rank that authors without citations would
     spread evenly raises all others alike, so dividing by the sum accounts for it, and a discussion
     without circles ends after as many steps as its longest chain.
+
+    All joins are by a shuffle: with a broadcast in each step, the authors would pass through Spark's
+    driver again and again.
     """
     posts = stored(posts.where("author_id IS NOT NULL").select("id", "author_id", "linked_ids"), "influential_authors")
     links = stored(citations(posts), "influential_authors")
     shares = links.groupBy("author").agg((F.lit(DAMPING) / F.count(F.lit(1))).alias("share"))
-    links = stored(links.join(shares, "author"), "influential_authors")
+    links = stored(links.hint("merge").join(shares, "author"), "influential_authors")
     authors = posts.select("author_id").distinct()
     passed = materialize(authors.select("author_id", F.lit(1.0).alias("attention")))
     received = passed
     while (passed.agg(F.max("attention")).first()[0] or 0.0) > precision:
         passed = materialize(
-            links.join(passed, F.col("author") == F.col("author_id"))
+            links.hint("merge").join(passed, F.col("author") == F.col("author_id"))
             .groupBy(F.col("cited").alias("author_id"))
             .agg(F.sum(F.col("attention") * F.col("share")).alias("attention"))
         )
@@ -76,6 +79,6 @@ def influential_authors(posts: DataFrame, precision: float = 2e-4) -> DataFrame:
     ranks = stored(received.groupBy("author_id").agg(F.sum("attention").alias("attention")), "influential_authors")
     total = ranks.agg(F.sum("attention")).first()[0]
     cited = links.groupBy(F.col("cited").alias("author_id")).agg(F.count(F.lit(1)).alias("cited_by"))
-    return ranks.join(cited, "author_id", "left").select(
+    return ranks.hint("merge").join(cited, "author_id", "left").select(
         "author_id", F.coalesce("cited_by", F.lit(0)).alias("cited_by"), (F.col("attention") / F.lit(total)).alias("rank")
     )

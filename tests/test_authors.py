@@ -95,3 +95,9 @@ def test_ranks_of_circles(spark):
 def test_no_authors(spark):
     posts = spark.createDataFrame([], "id long, author_id long, linked_ids array<long>")
     assert operators.influential_authors(posts).count() == 0
+
+
+def test_authors_are_joined_without_broadcasts(spark):
+    rows = [(1, 10, [2]), (2, 20, [1]), (3, 30, [1])]
+    found = operators.influential_authors(spark.createDataFrame(rows, "id long, author_id long, linked_ids array<long>"))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()

@@ -83,3 +83,21 @@ def test_the_parsed_payload_does_not_shrink_the_size_that_joins_are_planned_by(s
     )
     posts = decode.tweets_with_record_key(records, preset_rules(), columns=["id", "text"])
     assert size(posts) > size(records) / 10
+
+
+def test_a_sample_does_not_broadcast_many_posts(spark):
+    from feedpulse.operators import decode, reports as ops
+    from feedpulse.operators.rules import preset_rules
+
+    records = spark.range(1000).selectExpr(
+        "cast(null as binary) key", "cast(concat(id, '\\t', '{}') as binary) value", "'t' topic", "0 partition",
+        "id offset", "timestamp '2026-01-01' timestamp", "0 timestampType",
+    )
+    scores = spark.range(1000).selectExpr("id", "0D compound", "0D positive", "1D neutral", "0D negative")
+    posts = decode.tweets_with_record_key(records, preset_rules(), columns=["id", "text"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")
+    try:
+        plan = ops.sample_scored(posts, scores)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

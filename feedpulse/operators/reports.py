@@ -6,6 +6,10 @@ first reduced to one row per (id, grouping values) with its row count, using Spa
 (map-side) aggregation, and the join multiplies the two counts. A post id delivered a million
 times then costs a million input rows, not a million squared joined rows, and no task receives
 more than one row per (id, group) from each map task.
+
+All joins of posts and scores ask for a merge join. Spark knows the size of either side only from
+compressed files, in which score lines take a fraction of their rows' memory, and would otherwise
+gather all of them on its driver for a broadcast.
 """
 
 from __future__ import annotations
@@ -34,7 +38,7 @@ TWEET_SCORE_COLUMNS = [
 def tweet_scores(tweets: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Every (tweets row, score row) pair with equal id; ids on one side only drop out."""
     scores = sentiment.select("id", "compound", "positive", "negative", "neutral")
-    return tweets.join(scores, "id", "inner").select(*TWEET_SCORE_COLUMNS)
+    return tweets.join(scores.hint("merge"), "id", "inner").select(*TWEET_SCORE_COLUMNS)
 
 
 def joined_counts(
@@ -59,7 +63,7 @@ def joined_counts(
         .agg(F.count(F.lit(1)).alias("_ns"))
     )
     return (
-        t.join(s, "id", "inner")
+        t.join(s.hint("merge"), "id", "inner")
         .groupBy(*tweet_groups, *score_groups)
         .agg(F.sum(F.col("_nt") * F.col("_ns")).alias("n"))
     )
@@ -165,7 +169,7 @@ def sample_scored(tweets: DataFrame, sentiment: DataFrame, n: int = 10, seed: in
     Ordering by a random number and keeping the first ``n`` plans as a top-k: each task keeps
     its own best ``n`` and only those reach the final merge, so no full sort happens.
     """
-    joined = tweets.join(sentiment, "id", "inner")
+    joined = tweets.join(sentiment.hint("merge"), "id", "inner")
     drawn = F.rand() if seed is None else F.xxhash64(F.lit(seed), *joined.columns)
     return (
         joined

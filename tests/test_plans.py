@@ -101,3 +101,15 @@ def test_a_sample_does_not_broadcast_many_posts(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_posts_and_scores_are_never_gathered_for_a_broadcast(spark):
+    from feedpulse.operators import reports as ops
+
+    posts = spark.range(9).selectExpr(
+        "id", "'' tweet", "'' text", "0 retweet_count", "timestamp '2026-01-01' ts", "'Heat' team"
+    )
+    scores = spark.range(9).selectExpr("id", "0D compound", "0D positive", "1D neutral", "0D negative")
+    for job in (ops.sample_scored, ops.tweet_scores, ops.tweets_per_team):
+        plan = job(posts, scores)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan

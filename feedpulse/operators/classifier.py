@@ -17,13 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 
-from feedpulse.operators.sentiment import SCORE_COLUMNS, score_texts
-
-
-def with_lexicon_features(df: DataFrame, keys: list[str], table: DataFrame) -> DataFrame:
-    """Attach the lexicon scores of ``text`` to each row (``keys`` identify a row)."""
-    scores = score_texts(df.select(*keys, "text"), keys, "text", table)
-    return df.join(scores, keys, "left").fillna(0.0, SCORE_COLUMNS)
+from feedpulse.operators.sentiment import SCORE_COLUMNS
 
 
 @dataclass(frozen=True)

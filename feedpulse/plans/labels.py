@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.operators import classifier, labels, latest
+from feedpulse.operators import classifier, labels, latest, sentiment
 from feedpulse.plans.analytics import DELIVERY_ORDER
 from feedpulse.plans.loads import LOAD_TWEET_SENTIMENT_SQL, sentiment_frame, tweets_frame
 from feedpulse.plans.scoring import lexicon_table
@@ -35,13 +35,13 @@ def calibrate_compound_thresholds(spark: SparkSession, data_dir: str) -> DataFra
 
 def labelled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training examples: consensus labels (ties left out) with the text of their post's
-    newest delivery and its lexicon scores."""
+    newest delivery, as the text's lexicon scores."""
     consensus = consensus_labels(spark, data_dir).filter(F.col("label") != "tie")
     rows = tweets_frame(spark, data_dir, columns=["id", "text", "timestamp"], with_record_key=True, distinct=False)
     # The few labelled posts are found first, so that no other text reaches a shuffle of its own.
     rows = rows.join(consensus.select(F.col("post_id").alias("id"), "label"), "id")
     examples = latest.pick_per_key(rows, "id", DELIVERY_ORDER, columns=["id", "text", "label"]).filter(F.col("text").isNotNull())
-    return classifier.with_lexicon_features(examples, ["id"], lexicon_table(spark, data_dir))
+    return sentiment.score_texts(examples, ["id", "label"], "text", lexicon_table(spark, data_dir))
 
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +53,9 @@ def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = tweets_frame(spark, data_dir, columns=["id", "ts", "text"], with_record_key=True).filter(
         F.col("text").isNotNull()
     )
-    keys = ["topic", "partition", "offset"]
-    featured = classifier.with_lexicon_features(posts, keys, lexicon_table(spark, data_dir))
+    # The scores carry what the result needs of a post, so no post is joined to its scores.
+    keys = ["topic", "partition", "offset", "id", "ts"]
+    featured = sentiment.score_texts(posts, keys, "text", lexicon_table(spark, data_dir))
     return classifier.predict(model, featured).select("id", "ts", "predicted")
 
 

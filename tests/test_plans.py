@@ -113,3 +113,10 @@ def test_posts_and_scores_are_never_gathered_for_a_broadcast(spark):
     for job in (ops.sample_scored, ops.tweet_scores, ops.tweets_per_team):
         plan = job(posts, scores)._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_posts_are_classified_in_one_pass_over_the_feed(spark, sf0001):
+    from feedpulse.plans import labels
+
+    plan = labels.train_sentiment_classifier(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet [value#") == 1

@@ -63,3 +63,23 @@ def test_repeated_rows_and_null_ids(spark):
 
 def test_empty_table(spark):
     assert similar_texts(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_heads_are_deleted_before_whole_sets_are_compared(spark, monkeypatch):
+    from glob import glob
+
+    from feedpulse.llm import similar_texts as module
+    from feedpulse.session import work_root
+
+    root = work_root(spark).removeprefix("file:")
+    stored = lambda: {p for p in glob(f"{root}/feedpulse/similar_texts/*") if "head" in spark.read.parquet(p).columns}
+    before, compare, seen = stored(), module._verified, []
+
+    def verified(*args):
+        seen.append(stored() - before)
+        return compare(*args)
+
+    monkeypatch.setattr(module, "_verified", verified)
+    docs = spark.createDataFrame([(i, "a b c d e f g h i j") for i in range(3)], "doc_id long, text string")
+    assert {r.component_id for r in similar_texts(docs).collect()} == {0}
+    assert seen == [set(), set()]

@@ -54,3 +54,12 @@ def test_pieces_equal_the_library(spark, sf0001):
         assert r.decoded == (texts[r.doc_id] or "").replace("▁", " ")
     assert pieces.encode(df.limit(0), model).count() == 0
     assert os.path.basename(model)
+
+
+def test_long_words_are_not_remembered():
+    vocabulary = pieces.Vocabulary(pieces.default_model())
+    encoder = pieces.Encoder(vocabulary.pieces, vocabulary.byte_ids)
+    long = b" " + b"abc" * 1000
+    first = encoder.encode_words([b" word", long])
+    assert list(encoder.known) == [b" word"]
+    assert encoder.encode_words([b" word", long]) == first

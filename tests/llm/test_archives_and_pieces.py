@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,3 +64,34 @@ def test_long_words_are_not_remembered():
     first = encoder.encode_words([b" word", long])
     assert list(encoder.known) == [b" word"]
     assert encoder.encode_words([b" word", long]) == first
+
+
+def test_words_encoded_together_equal_words_encoded_alone():
+    vocabulary = pieces.Vocabulary(pieces.default_model())
+    together, alone = (pieces.Encoder(vocabulary.pieces, vocabulary.byte_ids) for _ in range(2))
+    rng = random.Random(3)
+    words = sorted({(" " + "".join(rng.choices("aehinorst漢é🎉", k=rng.randrange(1, 12)))).encode() for _ in range(500)})
+    numbers, count = together.encode_short(words)
+    assert np.split(numbers, np.cumsum(count)[:-1])[7].tolist() == next(alone.encode_long([words[7].decode().replace(" ", "▁")]))
+    assert numbers.tolist() == [n for p in alone.encode_long([w.decode().replace(" ", "▁") for w in words]) for n in p]
+
+
+def test_neighbours_stay_apart_if_merging_both_anew_changes_nothing():
+    vocabulary = pieces.Vocabulary(pieces.default_model())
+    encoder = pieces.Encoder(vocabulary.pieces, vocabulary.byte_ids)
+
+    def merged(text: str) -> list[str]:
+        parts = list(text)
+        while joined := [(vocabulary.pieces[a + b][1], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in vocabulary.pieces]:
+            at = -max(joined)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    rng = random.Random(4)
+    common = [p for p in vocabulary.pieces if len(p) < 4 and p.isascii()]
+    found = set()
+    for left, right in (rng.choices(common, k=2) for _ in range(3000)):
+        apart = encoder.stay_apart([vocabulary.pieces[left][0] << 32 | vocabulary.pieces[right][0]])
+        assert apart == [merged(left + right) == [left, right]]
+        found.update(apart)
+    assert found == {True, False}

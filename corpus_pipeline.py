@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedpulse.llm import languages, packing, passages, similar_texts, site_lines
 from feedpulse.llm.documents import identity
 from feedpulse.llm.jobs import SEQUENCE_LENGTHS
-from feedpulse.session import stored, table_path
+from feedpulse.session import bound_batches, stored, table_path
 
 LEAST_SHARE = 0.5
 """A document goes if no language has at least this share of its words."""
@@ -26,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Label every document with its language, and drop those without text in any one language.
 
     The labels that the documents have are what the language model learns from."""
+    bound_batches(spark)
     labelled = languages.label(docs, languages.learn(docs))
     kept = labelled.where((F.col("language") != "und") & (F.col("language_share") >= LEAST_SHARE))
     return kept.withColumn("lang", F.col("language")).select(docs.columns)
@@ -40,6 +41,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Of each group of documents with similar word sequences, keep that with the smallest id.
 
     A document that is listed more than once stays once."""
+    bound_batches(spark)
     groups = similar_texts.similar_texts(docs, percent=80, n=5)
     first = groups.where(F.col("doc") == F.col("first")).select(F.col("doc").alias("__doc"))
     kept = docs.withColumn("__doc", identity("doc_id", "text")).join(first, "__doc", "left_semi")
@@ -50,6 +52,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Cut passages of over 50 words that also stand elsewhere, and drop documents left blank.
 
     A character of which a cut leaves only some bytes goes too."""
+    bound_batches(spark)
     cut = passages.drop_repeated_passages(docs, width=2 * PASSAGE_WORDS - 1, least_words=PASSAGE_WORDS)
     whole = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
     return _with_text(cut.withColumn("text", whole), docs)

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import pyarrow as pa
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -33,3 +35,12 @@ def test_passages_of_over_50_words_go_however_short(spark):
     left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, documents(spark, rows), "").collect()}
     assert [text in left[i] for i, text in enumerate([long, long, short, short, tiny, tiny])] == [False, False, True, True, False, False]
     assert all(left[i] == rows[i][1] for i in (2, 3))
+
+
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    session = spark.newSession()
+    docs = session.range(24, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 200000) AS text", "'en' AS lang", "'site' AS source", "1000000L AS n_chars")
+    corpus_pipeline.keep_known_languages(session, docs, "")
+    size = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches)
+    sizes = docs.select("text").mapInArrow(size, "size long").collect()
+    assert max(r["size"] for r in sizes) < 8_000_000

@@ -84,3 +84,12 @@ def test_nothing_to_learn(spark):
     some = spark.createDataFrame([(None, "a b"), (1, None)], "doc_id long, text string")
     assert sorted(r.n_tokens for r in pitman_yor.score(some, model).collect()) == [1, 3]
     assert pitman_yor.score(empty, model).count() == 0
+
+
+@pytest.mark.parametrize("frequent", [1 << 16, 5])
+def test_texts_score_what_their_pairs_score(spark, monkeypatch, frequent):
+    monkeypatch.setattr(pitman_yor, "FREQUENT", frequent)
+    docs = spark.createDataFrame(list(enumerate(sample(4, 300))), "doc_id long, text string")
+    model = pitman_yor.learn(docs)
+    pairs = sum(r.n * r.score for r in model.pairs.collect())
+    assert sum(r.score for r in pitman_yor.score(docs, model).collect()) == pytest.approx(pairs, rel=1e-6)

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedpulse.functions.time import epoch_seconds_to_ntz, minute_of_ntz
-from feedpulse.session import Scratch, stored
+from feedpulse.session import CLEANUP_CONF, Scratch, stored
 from feedpulse.sources.tables import read_lexicon_file, rejected_lexicon_lines
 from feedpulse.streaming import storage
 
@@ -49,3 +51,15 @@ def test_scratch_tables_are_gone_after_their_block(spark):
         kept = stored(table.where("id > 2"), "test")
         assert os.path.isdir(scratch.paths[0].removeprefix("file:")) and table.count() == 5
     assert not os.path.exists(scratch.paths[0].removeprefix("file:")) and kept.count() == 2
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {p for folder in blocks.localDirsString() for p in Path(folder).rglob("shuffle_*.data")}
+    before, setting = files(), spark.conf.get(CLEANUP_CONF, None)
+    table = stored(spark.range(20_000).groupBy((F.col("id") % 9_973).alias("rest")).count(), "leftovers")
+    late = time.time() + 10
+    while (left := files() - before) and time.time() < late:
+        time.sleep(0.2)  # they go in the background
+    assert not left
+    assert table.count() == 9_973 and spark.conf.get(CLEANUP_CONF, None) == setting
